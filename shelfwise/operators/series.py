@@ -248,7 +248,7 @@ def recursive_mean(values: Column, steps: Column, window: int = 26) -> Column:
         return F.concat(acc, F.array(total / F.size(recent)))
 
     full = F.aggregate(F.sequence(F.lit(1), steps), values, step)
-    return F.when(steps >= 1, F.slice(full, F.size(values) + 1, steps))
+    return F.when((steps >= 1) & (F.size(values) > 0), F.slice(full, F.size(values) + 1, steps))
 
 
 def forecast_horizons(series: DataFrame, run_date: dt.date, min_horizon: int = 12) -> DataFrame:
@@ -323,9 +323,11 @@ def product_weeks(
         ).alias("tail"),
     )
     h = horizon(F.col("grid_end"), run_date, min_horizon)
-    ahead = F.filter(
-        target, lambda t: (t > F.col("grid_end")) & (weeks_between(t, F.col("grid_end")) <= h)
-    )
+    # Products without any grid week (weekday rows only) have no history to forecast.
+    ahead = F.when(
+        F.size("tail") > 0,
+        F.filter(target, lambda t: (t > F.col("grid_end")) & (weeks_between(t, F.col("grid_end")) <= h)),
+    ).otherwise(F.array().cast("array<date>"))
     k_max = weeks_between(F.element_at(ahead, -1), F.col("grid_end"))
     with_forecast = per_product.select(
         "product_id",
