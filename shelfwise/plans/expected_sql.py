@@ -480,3 +480,154 @@ SELECT coalesce(s.product_id, b.product_id) AS product_id,
        CASE WHEN s.n IS NULL THEN 'added' WHEN b.n IS NULL THEN 'kept' ELSE 'replaced' END AS status
 FROM s FULL OUTER JOIN b ON s.product_id IS NOT DISTINCT FROM b.product_id
 """
+
+
+def _weekly_reports(targets: str) -> str:
+    """CTEs ``targets`` (column ``week``) through ``report_m``: the report of every
+    target week, each with its own imputation mean, all with the same run date."""
+    return f"""
+targets AS ({targets}),
+anchors_m AS (
+  SELECT f.product_id, f.period, f.sales AS anchor FROM filled f JOIN targets t ON f.period = t.week
+  WHERE f.sales IS NOT NULL
+  UNION ALL
+  SELECT fc.product_id, fc.period, fc.sales FROM forecast fc JOIN targets t ON fc.period = t.week
+  WHERE fc.sales IS NOT NULL
+),
+coverage_m AS (
+  SELECT product_id, CASE WHEN count(period) < 26 THEN 1 ELSE 0 END AS flag
+  FROM latest WHERE product_id IS NOT NULL GROUP BY product_id
+),
+bb_m AS (
+  SELECT b.product_id, b.seller_name, b.buy_box_percent, b.period
+  FROM buy_box_observations b JOIN targets t ON b.period = t.week
+  WHERE b.marketplace = 'Northmart' AND b.reporting_range = 'Weekly'
+),
+joined_m AS (
+  SELECT b.*, a.anchor FROM bb_m b
+  LEFT JOIN anchors_m a ON b.product_id = a.product_id AND b.period = a.period
+),
+means_m AS (SELECT period, avg(anchor) AS mean_anchor FROM joined_m GROUP BY period),
+report_m AS (
+  SELECT j.product_id, j.seller_name, j.buy_box_percent, strftime(j.period, '%Y-%m-%d') AS period,
+         coalesce(j.anchor, m.mean_anchor) AS anchor,
+         round_even(coalesce(j.anchor, m.mean_anchor) * (j.buy_box_percent / 100) * 100, 0) / 100
+           AS lost_sales,
+         CAST(c.flag AS DOUBLE) AS flag, {RUN_DATE_TEXT} AS report_run_date
+  FROM joined_m j LEFT JOIN means_m m ON j.period = m.period
+  LEFT JOIN coverage_m c ON j.product_id = c.product_id
+),
+merged_m AS (
+  SELECT s.* FROM report_store s
+  WHERE NOT EXISTS (
+    SELECT 1 FROM report_m r
+    WHERE r.period = s.period AND r.product_id IS NOT DISTINCT FROM s.product_id)
+  UNION ALL
+  SELECT * FROM report_m
+)"""
+
+
+MULTI_WEEK_REPORT = f"""
+WITH RECURSIVE {_TYPED}, {_GRID.strip()}, {_FORECAST.strip()},
+{_weekly_reports("SELECT CAST(unnest(generate_series(DATE '2026-10-04', DATE '2027-01-03', INTERVAL 7 DAY)) AS DATE) AS week").strip()}
+SELECT * FROM report_m
+"""
+
+MART_BACKFILL_WEEKS = f"""
+WITH RECURSIVE {_TYPED}, {_GRID.strip()}, {_FORECAST.strip()},
+{_weekly_reports("SELECT DISTINCT try_cast(period AS DATE) AS week FROM report_store").strip()}
+SELECT * FROM merged_m
+"""
+
+_REQUEST_CHECKS = f"""
+req AS (
+  SELECT request_id, received_at, trim(body) AS b FROM report_requests
+),
+req_parsed AS (
+  SELECT request_id, received_at, b,
+         CASE WHEN b IS NOT NULL AND json_valid(b) AND json_type(b) = 'OBJECT' THEN json_keys(b) END AS keys
+  FROM req
+),
+req_checked AS (
+  SELECT request_id, received_at, b, keys,
+         CASE WHEN keys IS NULL OR NOT list_contains(keys, 'projectId') THEN 'input_incorrect'
+              WHEN NOT list_contains(keys, 'startDate') THEN 'missing_start_date'
+              WHEN json_type(b, '$.startDate') <> 'VARCHAR'
+                   OR NOT {_valid("json_extract_string(b, '$.startDate')")} THEN 'bad_start_date'
+              ELSE 'ok' END AS status
+  FROM req_parsed
+),
+requests_checked AS (
+  SELECT request_id, received_at,
+         CASE WHEN status <> 'input_incorrect' AND json_type(b, '$.projectId') = 'VARCHAR'
+              THEN json_extract_string(b, '$.projectId') END AS project_id,
+         CASE WHEN status = 'ok' THEN try_cast(json_extract_string(b, '$.startDate') AS DATE) END
+           AS start_date,
+         status
+  FROM req_checked
+)"""
+
+REQUEST_VALIDATION = f"WITH {_REQUEST_CHECKS.strip()} SELECT * FROM requests_checked"
+
+REQUEST_DRIVEN_RUNS = f"""
+WITH RECURSIVE {_TYPED}, {_GRID.strip()}, {_FORECAST.strip()}, {_REQUEST_CHECKS.strip()},
+{_weekly_reports("SELECT DISTINCT start_date AS week FROM requests_checked WHERE status = 'ok'").strip()}
+SELECT * FROM merged_m
+"""
+
+ALL_MARKETS_REPORT = f"""
+WITH RECURSIVE {_TYPED}, {_GRID.strip()}, {_FORECAST.strip()}, {_ANCHORS.strip()},
+bb_all AS (
+  SELECT marketplace, reporting_range, product_id, seller_name, buy_box_percent, period
+  FROM buy_box_observations WHERE period = {WEEK}
+),
+joined_all AS (
+  SELECT b.*, a.anchor FROM bb_all b LEFT JOIN anchors a ON b.product_id = a.product_id
+),
+means_all AS (
+  SELECT marketplace, reporting_range, avg(anchor) AS mean_anchor FROM joined_all
+  GROUP BY marketplace, reporting_range
+)
+SELECT j.marketplace, j.reporting_range, j.product_id, j.seller_name, j.buy_box_percent,
+       strftime(j.period, '%Y-%m-%d') AS period, coalesce(j.anchor, m.mean_anchor) AS anchor,
+       round_even(coalesce(j.anchor, m.mean_anchor) * (j.buy_box_percent / 100) * 100, 0) / 100
+         AS lost_sales,
+       CAST(c.flag AS DOUBLE) AS flag, {RUN_DATE_TEXT} AS report_run_date
+FROM joined_all j
+JOIN means_all m ON j.marketplace = m.marketplace AND j.reporting_range = m.reporting_range
+LEFT JOIN coverage c ON j.product_id = c.product_id
+"""
+
+SELLER_NAME_VARIANTS = r"""
+WITH names AS (
+  SELECT seller_name, count(*) AS observations,
+         lower(regexp_replace(seller_name, '^\s+|\s+$', '', 'g')) AS folded_name
+  FROM buy_box_observations WHERE seller_name IS NOT NULL GROUP BY seller_name
+),
+v AS (SELECT folded_name, count(*) AS variants FROM names GROUP BY folded_name)
+SELECT n.seller_name, n.folded_name, n.observations, v.variants
+FROM names n JOIN v ON n.folded_name = v.folded_name WHERE v.variants >= 2
+"""
+
+UNMATCHED_BUY_BOX_PRODUCTS = f"""
+WITH RECURSIVE {_TYPED}, {_GRID.strip()}, {_FORECAST.strip()}, {_ANCHORS.strip()},
+wanted AS (SELECT product_id, count(*) AS observations FROM bb_week GROUP BY product_id),
+missing AS (
+  SELECT w.* FROM wanted w
+  WHERE w.product_id IS NULL OR w.product_id NOT IN (SELECT product_id FROM anchors)
+),
+products AS (SELECT DISTINCT product_id FROM latest WHERE product_id IS NOT NULL),
+horizons AS (SELECT product_id, grid_end, h FROM tails)
+SELECT m.product_id, m.observations,
+       CASE WHEN m.product_id IS NULL THEN 'null_key'
+            WHEN m.product_id NOT IN (SELECT product_id FROM products) THEN 'no_sales_rows'
+            WHEN gb.product_id IS NULL OR gb.grid_start > gb.grid_end THEN 'no_sunday'
+            WHEN gb.grid_start > {WEEK} THEN 'starts_after_week'
+            WHEN {WEEK} > gb.grid_end + 7 * hz.h THEN 'beyond_horizon'
+            ELSE 'null_value' END AS reason,
+       coalesce(regexp_replace(m.product_id, '^\\s+|\\s+$', '', 'g') IN (SELECT product_id FROM products), false)
+         AS matches_after_trim
+FROM missing m
+LEFT JOIN grid_bounds gb ON m.product_id = gb.product_id
+LEFT JOIN horizons hz ON m.product_id = hz.product_id
+"""

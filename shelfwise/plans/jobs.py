@@ -22,7 +22,7 @@ from shelfwise.functions.dates import sundays_between
 from shelfwise.operators import buybox, report, series, snapshots, store
 from shelfwise.operators.requests import validate_requests
 from shelfwise.params import ReportParams
-from shelfwise.plans import weekly
+from shelfwise.plans import runs, weekly
 from shelfwise.sources import readers, report_table, storage
 
 CURRENT = ReportParams(
@@ -326,11 +326,8 @@ def unmatched_buy_box_products(spark: SparkSession, data_dir: str) -> DataFrame:
     wanted = _bb_week(spark, data_dir).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("observations")
     )
-    missing = wanted.join(
-        _week_anchors(spark, data_dir).select("product_id"),
-        wanted["product_id"].eqNullSafe(F.col("product_id")),
-        "left_anti",
-    )
+    anchored = _week_anchors(spark, data_dir).select(F.col("product_id").alias("_anchored"))
+    missing = wanted.join(anchored, wanted["product_id"] == anchored["_anchored"], "left_anti")
     products = latest.where(F.col("product_id").isNotNull()).select("product_id").distinct()
     bounds = snapshots.product_bounds(latest).select(
         "product_id",
@@ -473,3 +470,33 @@ def weekly_lost_sales_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_requests(readers.read_requests(spark, data_dir))
 
+
+
+def mart_backfill_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute every stored week from the newest inputs and replace it, resumably."""
+    path = _copy_store(spark, data_dir, "backfill")
+    runs.backfill_weeks(
+        spark,
+        _sales(spark, data_dir),
+        _bb(spark, data_dir),
+        path,
+        runs.stored_weeks(spark, path),
+        CURRENT,
+        progress_path=path.rsplit("/", 1)[0] + "/progress",
+    )
+    return report_table.read_report_table(spark, path)
+
+
+def request_driven_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the weekly job for every valid request in arrival order, resumably."""
+    path = _copy_store(spark, data_dir, "request-runs")
+    runs.run_requests(
+        spark,
+        _sales(spark, data_dir),
+        _bb(spark, data_dir),
+        path,
+        readers.read_requests(spark, data_dir),
+        CURRENT,
+        progress_path=path.rsplit("/", 1)[0] + "/progress",
+    )
+    return report_table.read_report_table(spark, path)
