@@ -631,3 +631,14 @@ FROM missing m
 LEFT JOIN grid_bounds gb ON m.product_id = gb.product_id
 LEFT JOIN horizons hz ON m.product_id = hz.product_id
 """
+
+
+STREAM_SALES_SNAPSHOT_INGEST = NORMALIZE_SALES_SNAPSHOTS
+
+STREAM_BUY_BOX_INGEST = "SELECT * FROM buy_box_observations"
+
+STREAM_BUY_BOX_WEEK_COUNTS = """
+SELECT period, marketplace, reporting_range, count(*) AS observations,
+       count(DISTINCT product_id) AS products, max(loaded_at) AS last_loaded_at
+FROM buy_box_observations GROUP BY period, marketplace, reporting_range
+"""

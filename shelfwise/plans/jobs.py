@@ -24,6 +24,7 @@ from shelfwise.operators.requests import validate_requests
 from shelfwise.params import ReportParams
 from shelfwise.plans import runs, weekly
 from shelfwise.sources import readers, report_table, storage
+from shelfwise.streaming import ingest
 
 CURRENT = ReportParams(
     week=dt.date(2026, 12, 27),
@@ -500,3 +501,29 @@ def request_driven_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         progress_path=path.rsplit("/", 1)[0] + "/progress",
     )
     return report_table.read_report_table(spark, path)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_sales_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed sales exports into a typed table and a quarantine table."""
+    base = storage.new_folder(spark, "sales-stream")
+    ingest.ingest_sales(
+        spark, data_dir, f"{base}/typed", f"{base}/quarantine", f"{base}/checkpoint"
+    )
+    return ingest.read_typed_sales(spark, f"{base}/typed")
+
+
+def stream_buy_box_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed buy-box files, late rows included, into the store."""
+    base = storage.new_folder(spark, "buy-box-stream")
+    ingest.ingest_buy_box(spark, data_dir, f"{base}/table", f"{base}/checkpoint")
+    return ingest.read_buy_box_table(spark, f"{base}/table")
+
+
+def stream_buy_box_week_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running observation counts per week, marketplace and range, from the stream."""
+    base = storage.new_folder(spark, "buy-box-counts")
+    ingest.count_buy_box_weeks(spark, data_dir, f"{base}/partials", f"{base}/checkpoint")
+    return ingest.week_counts(spark, f"{base}/partials")
