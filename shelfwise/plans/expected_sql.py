@@ -642,3 +642,20 @@ SELECT period, marketplace, reporting_range, count(*) AS observations,
        count(DISTINCT product_id) AS products, max(loaded_at) AS last_loaded_at
 FROM buy_box_observations GROUP BY period, marketplace, reporting_range
 """
+
+INTERPOLATE_GAPS_STACKED = f"""
+WITH {_TYPED}, {_GRID.strip()},
+stacked AS (
+  SELECT product_id, period, observed, row_number() OVER (ORDER BY product_id, period) AS rn FROM g
+),
+stacked_known AS (SELECT rn AS kr, observed AS kv FROM stacked WHERE observed IS NOT NULL)
+SELECT s.product_id, s.period,
+       CASE WHEN s.observed IS NOT NULL THEN s.observed
+            WHEN k0.kr IS NULL THEN NULL
+            WHEN k1.kr IS NULL THEN k0.kv
+            ELSE k0.kv + (k1.kv - k0.kv) * CAST(s.rn - k0.kr AS DOUBLE) / CAST(k1.kr - k0.kr AS DOUBLE)
+       END AS sales
+FROM stacked s
+ASOF LEFT JOIN stacked_known k0 ON s.rn >= k0.kr
+ASOF LEFT JOIN stacked_known k1 ON s.rn <= k1.kr
+"""

@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import sundays_between
-from shelfwise.operators import buybox, report, series, snapshots, store
+from shelfwise.operators import buybox, report, series, snapshots, stacked, store
 from shelfwise.operators.requests import validate_requests
 from shelfwise.params import ReportParams
-from shelfwise.plans import runs, weekly
+from shelfwise.plans import faithful, runs, weekly
 from shelfwise.sources import readers, report_table, storage
 from shelfwise.streaming import ingest
 
@@ -124,6 +124,11 @@ def interpolate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.interpolate_gaps(_full_series(spark, data_dir))
 
 
+def interpolate_gaps_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap filling over all products stacked in key order, as the original job did it."""
+    return stacked.stacked_fill(_full_series(spark, data_dir))
+
+
 def missing_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.missing_weeks(_full_series(spark, data_dir))
 
@@ -316,6 +321,18 @@ def multi_week_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reference_faithful_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report with the original job's quirks: clock dates, text keys, stacked
+    gap filling and lenient date parsing (for comparing against old results)."""
+    return faithful.reference_faithful_report(
+        _sales(spark, data_dir),
+        _bb(spark, data_dir),
+        CURRENT.week,
+        CURRENT.marketplace,
+        CURRENT.reporting_range,
+    )
+
+
 def all_markets_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly.all_markets_report(_sales(spark, data_dir), _bb(spark, data_dir), CURRENT)
 
