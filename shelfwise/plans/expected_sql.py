@@ -78,14 +78,15 @@ filled AS (
   ASOF LEFT JOIN known k1 ON g.product_id = k1.product_id AND g.period <= k1.kp
 )"""
 
-_FORECAST = f"""
+def _forecast_for(run_date: str) -> str:
+    return f"""
 ends AS (
   SELECT product_id, max(period) AS grid_end FROM filled GROUP BY product_id
 ),
 tails AS (
   SELECT f.product_id, e.grid_end,
-         greatest(12, CASE WHEN {RUN_DATE} >= e.grid_end
-                           THEN CAST(({RUN_DATE} - e.grid_end) // 7 AS INTEGER) + 1 ELSE 0 END) AS h,
+         greatest(12, CASE WHEN {run_date} >= e.grid_end
+                           THEN CAST(({run_date} - e.grid_end) // 7 AS INTEGER) + 1 ELSE 0 END) AS h,
          list(f.sales ORDER BY f.period) AS tail
   FROM filled f JOIN ends e ON f.product_id = e.product_id
   WHERE f.period > e.grid_end - 182
@@ -110,6 +111,9 @@ forecast AS (
   FROM fc WHERE step >= 1
 )"""
 
+
+_FORECAST = _forecast_for(RUN_DATE)
+
 _ANCHORS = f"""
 anchors AS (
   SELECT product_id, sales AS anchor,
@@ -659,3 +663,37 @@ FROM stacked s
 ASOF LEFT JOIN stacked_known k0 ON s.rn >= k0.kr
 ASOF LEFT JOIN stacked_known k1 ON s.rn <= k1.kr
 """
+
+FORECAST_BACKTEST = f"""
+WITH RECURSIVE typed AS (
+  SELECT product_id,
+         try_cast(snapshot_week AS DATE) AS snapshot_week,
+         try_cast(period AS DATE) AS period,
+         CASE WHEN isnan(sales) THEN NULL ELSE sales END AS sales
+  FROM sales_snapshots
+  WHERE {_valid('snapshot_week')} AND (period IS NULL OR {_valid('period')})
+),
+older AS (
+  SELECT DISTINCT product_id, period, sales FROM typed WHERE snapshot_week = DATE '2026-12-20'
+),
+conflicting AS (
+  SELECT DISTINCT product_id FROM older
+  WHERE product_id IS NOT NULL AND period IS NOT NULL
+  GROUP BY product_id, period HAVING count(*) > 1
+),
+latest AS (
+  SELECT * FROM older WHERE product_id NOT IN (SELECT product_id FROM conflicting)
+),
+{_GRID.strip()},
+{_forecast_for("DATE '2026-12-23'").strip()},
+actual AS (
+  SELECT product_id, period, sales FROM typed
+  WHERE snapshot_week = (SELECT max(snapshot_week) FROM typed)
+    AND product_id IS NOT NULL AND isodow(period) = 7 AND sales IS NOT NULL
+)
+SELECT f.product_id, count(*) AS weeks_compared, avg(abs(f.sales - a.sales)) AS mae,
+       avg(f.sales - a.sales) AS bias
+FROM forecast f JOIN actual a ON f.product_id = a.product_id AND f.period = a.period
+WHERE f.sales IS NOT NULL
+GROUP BY f.product_id
+"""
