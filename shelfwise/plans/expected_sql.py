@@ -664,7 +664,7 @@ ASOF LEFT JOIN stacked_known k0 ON s.rn >= k0.kr
 ASOF LEFT JOIN stacked_known k1 ON s.rn <= k1.kr
 """
 
-FORECAST_BACKTEST = f"""
+_BACKTEST_CTES = f"""
 WITH RECURSIVE typed AS (
   SELECT product_id,
          try_cast(snapshot_week AS DATE) AS snapshot_week,
@@ -691,9 +691,20 @@ actual AS (
   WHERE snapshot_week = (SELECT max(snapshot_week) FROM typed)
     AND product_id IS NOT NULL AND isodow(period) = 7 AND sales IS NOT NULL
 )
-SELECT f.product_id, count(*) AS weeks_compared, avg(abs(f.sales - a.sales)) AS mae,
+"""
+
+FORECAST_BACKTEST = f"""{_BACKTEST_CTES}SELECT f.product_id, count(*) AS weeks_compared, avg(abs(f.sales - a.sales)) AS mae,
        avg(f.sales - a.sales) AS bias
 FROM forecast f JOIN actual a ON f.product_id = a.product_id AND f.period = a.period
 WHERE f.sales IS NOT NULL
 GROUP BY f.product_id
 """
+
+FORECAST_ERROR_BY_HORIZON = f"""{_BACKTEST_CTES}SELECT CAST((f.period - e.grid_end) // 7 AS INTEGER) AS weeks_ahead, count(*) AS pairs,
+       count(DISTINCT f.product_id) AS products, avg(abs(f.sales - a.sales)) AS mae,
+       avg(f.sales - a.sales) AS bias
+FROM forecast f JOIN ends e ON f.product_id = e.product_id
+JOIN actual a ON f.product_id = a.product_id AND f.period = a.period
+WHERE f.sales IS NOT NULL
+GROUP BY 1
+"""

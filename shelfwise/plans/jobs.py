@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.dates import sundays_between
+from shelfwise.functions.dates import sundays_between, weeks_between
 from shelfwise.operators import buybox, report, series, snapshots, stacked, store
 from shelfwise.operators.requests import validate_requests
 from shelfwise.params import ReportParams
@@ -216,8 +216,12 @@ def products_dropped_from_latest(spark: SparkSession, data_dir: str) -> DataFram
     return snapshots.products_dropped_from_latest(snapshots.typed_sales(_sales(spark, data_dir)))
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast from an older export against what the newest export later reported."""
+def _backtest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts made from an older export next to the values the newest one reported.
+
+    The older export is read alone: exact repeated rows count once, and products with
+    two different values for one week are left out (the series would stop on them).
+    """
     typed = snapshots.typed_sales(_sales(spark, data_dir))
     version = typed.where(F.col("snapshot_week") == F.lit(BACKTEST_VERSION)).distinct()
     keyed = version.where(F.col("product_id").isNotNull() & F.col("period").isNotNull())
@@ -229,18 +233,42 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     clean = version.join(conflicting, "product_id", "left_anti")
-    predicted = _forecast(series.weekly_series(clean, window=CURRENT.window), BACKTEST_RUN_DATE)
+    tails = series.forecast_tails(series.weekly_series(clean, window=CURRENT.window), CURRENT.window)
+    predicted = series.moving_average_forecast(
+        tails, BACKTEST_RUN_DATE, window=CURRENT.window, min_horizon=CURRENT.min_horizon
+    ).join(tails.select("product_id", "grid_end"), "product_id")
     actual = series.weekly_grid(_full_series(spark, data_dir)).where(F.col("sales").isNotNull())
-    pairs = predicted.where(F.col("sales").isNotNull()).select(
-        "product_id", "period", F.col("sales").alias("f")
+    return predicted.where(F.col("sales").isNotNull()).select(
+        "product_id",
+        "period",
+        weeks_between(F.col("period"), F.col("grid_end")).alias("weeks_ahead"),
+        F.col("sales").alias("f"),
     ).join(actual.select("product_id", "period", F.col("sales").alias("a")), ["product_id", "period"])
-    return pairs.groupBy("product_id").agg(
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the forecast from an older export matched what the newest one reported."""
+    return _backtest_pairs(spark, data_dir).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("weeks_compared"),
         F.avg(F.abs(F.col("f") - F.col("a"))).alias("mae"),
         F.avg(F.col("f") - F.col("a")).alias("bias"),
     )
 
 
+def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back-test error by weeks ahead of the older export's last grid week."""
+    return (
+        _backtest_pairs(spark, data_dir)
+        .groupBy("weeks_ahead")
+        .agg(
+            F.count(F.lit(1)).alias("pairs"),
+            F.countDistinct("product_id").alias("products"),
+            F.avg(F.abs(F.col("f") - F.col("a"))).alias("mae"),
+            F.avg(F.col("f") - F.col("a")).alias("bias"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- buy box
 
 
