@@ -323,10 +323,16 @@ def product_weeks(
         ).alias("tail"),
     )
     h = horizon(F.col("grid_end"), run_date, min_horizon)
-    # Products without any grid week (weekday rows only) have no history to forecast.
+    # Forecast weeks are whole weeks after the last grid week; products without any
+    # grid week (weekday rows only) have no history to forecast.
     ahead = F.when(
         F.size("tail") > 0,
-        F.filter(target, lambda t: (t > F.col("grid_end")) & (weeks_between(t, F.col("grid_end")) <= h)),
+        F.filter(
+            target,
+            lambda t: (t > F.col("grid_end"))
+            & (F.datediff(t, F.col("grid_end")) % 7 == 0)
+            & (weeks_between(t, F.col("grid_end")) <= h),
+        ),
     ).otherwise(F.array().cast("array<date>"))
     k_max = weeks_between(F.element_at(ahead, -1), F.col("grid_end"))
     with_forecast = per_product.select(

@@ -96,3 +96,14 @@ def test_forecast_starts_after_last_grid_week(spark):
     rows = [("P", W0, 4), ("P", W0 + dt.timedelta(days=9), 5)]  # last row is a Tuesday
     got = _forecast(spark, rows, W0)
     assert got[0][0] == W0 + dt.timedelta(days=14)
+
+
+def test_weekday_target_gets_no_forecast(spark):
+    from shelfwise.operators.series import product_weeks
+
+    rows = [("P", W0, 4.0)]
+    wednesday = W0 + dt.timedelta(days=3)
+    got = product_weeks(latest_rows(spark, rows), [wednesday, W0 + dt.timedelta(days=7)], W0).collect()
+    by_week = {r.period: r for r in got}
+    assert by_week[wednesday].anchor is None
+    assert by_week[W0 + dt.timedelta(days=7)].anchor_source == "forecast"
