@@ -22,11 +22,13 @@ def strict_date(text: Column | str) -> Column:
     """Parse ``yyyy-MM-dd`` text strictly; anything else (including null) gives null.
 
     No trimming: a leading space or a trailing time of day fails. Impossible calendar
-    dates such as ``2026-02-30`` fail as well.
+    dates such as ``2026-02-30``, and year 0000, fail as well. The shape is checked
+    with a regular expression and the calendar by a cast, which is much cheaper than
+    a pattern-based parser.
     """
     t = _col(text)
-    parsed = F.try_to_date(t, ISO_DATE_FORMAT)
-    return F.when(t.rlike(ISO_DATE_PATTERN) & (F.date_format(parsed, ISO_DATE_FORMAT) == t), parsed)
+    shaped = t.rlike(ISO_DATE_PATTERN) & (F.substring(t, 1, 4) != "0000")
+    return F.when(shaped, t.try_cast("date"))
 
 
 def is_sunday(d: Column | str) -> Column:

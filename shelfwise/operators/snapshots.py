@@ -50,9 +50,7 @@ def newest_version_text(raw: DataFrame) -> F.Column:
 
     Valid version text is exactly yyyy-MM-dd, so its text order is its date order.
     """
-    return raw.select(
-        F.max(F.when(strict_date("snapshot_week").isNotNull(), F.col("snapshot_week")))
-    ).scalar()
+    return raw.select(F.max(_valid_version_text())).scalar()
 
 
 def newest_version(raw: DataFrame) -> DataFrame:
@@ -116,33 +114,38 @@ def duplicate_periods(typed: DataFrame, newest: F.Column | None = None) -> DataF
     )
 
 
-def version_rows(typed: DataFrame, version: F.Column) -> DataFrame:
-    """Distinct (product_id, period, sales) of one version, keys non-null."""
+def _valid_version_text() -> F.Column:
+    return F.when(strict_date("snapshot_week").isNotNull(), F.col("snapshot_week"))
+
+
+def version_rows(raw: DataFrame, version_text: F.Column) -> DataFrame:
+    """Distinct typed (product_id, period, sales) of one version, keys non-null.
+
+    The version is compared as raw text, so the filter reaches the scan and only
+    that version's rows are parsed.
+    """
+    rows = typed_sales(raw.where(F.col("snapshot_week") == version_text))
     return (
-        typed.where(
-            (F.col("snapshot_week") == version)
-            & F.col("product_id").isNotNull()
-            & F.col("period").isNotNull()
-        )
+        rows.where(F.col("product_id").isNotNull() & F.col("period").isNotNull())
         .select("product_id", "period", "sales")
         .distinct()
     )
 
 
-def snapshot_revisions(typed: DataFrame) -> DataFrame:
+def snapshot_revisions(raw: DataFrame) -> DataFrame:
     """What the newest version changed against the one before it.
 
     'changed': a key in both versions, one row per distinct previous value that
     differs from the newest value (null equals only null); 'added': a key only in the
     newest; 'removed': a key only in the previous version, one row per distinct value.
+    Valid version text is yyyy-MM-dd, so text order is version order.
     """
-    versions = typed.select("snapshot_week").distinct()
-    newest = versions.select(F.max("snapshot_week")).scalar()
-    previous = versions.where(F.col("snapshot_week") < newest).select(F.max("snapshot_week")).scalar()
-    new = version_rows(typed, newest).select(
+    newest = raw.select(F.max(_valid_version_text())).scalar()
+    previous = raw.where(F.col("snapshot_week") < newest).select(F.max(_valid_version_text())).scalar()
+    new = version_rows(raw, newest).select(
         "product_id", "period", F.col("sales").alias("newest_sales"), F.lit(True).alias("_in_new")
     )
-    old = version_rows(typed, previous).select(
+    old = version_rows(raw, previous).select(
         "product_id", "period", F.col("sales").alias("previous_sales"), F.lit(True).alias("_in_old")
     )
     both = old.join(new, ["product_id", "period"], "full_outer")

@@ -204,7 +204,7 @@ def duplicate_period_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshots.snapshot_revisions(snapshots.typed_sales(_sales(spark, data_dir)))
+    return snapshots.snapshot_revisions(_sales(spark, data_dir))
 
 
 def snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Jobs that run many weeks: backfills and request-driven runs, both resumable.
 
-Weeks are processed in steps. Each step builds the report for a few weeks at once
-(one pass over the sales history serves them all), merges it into the stored table
+The series of every pending week is built once, in one pass over the newest sales
+version, and checkpointed. Weeks are then processed in steps: each step assembles
+the report of a few weeks from that frame, merges it into the stored table
 with a per-week keyed replace (exactly what running those weeks one by one leaves),
 commits, and then records its units as completed. Started again with the same
 progress folder, a job skips what is recorded and resumes with the rest; a step that
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.requests import OK, validate_requests
 from shelfwise.params import ReportParams
-from shelfwise.plans.weekly import report_for_weeks
+from shelfwise.plans.weekly import product_weeks, report_from_product_weeks
 from shelfwise.sources import report_table
 from shelfwise.sources.progress import Progress
 
@@ -49,7 +50,7 @@ def backfill_weeks(
     params: ReportParams,
     *,
     progress_path: str,
-    weeks_per_step: int = 8,
+    weeks_per_step: int = 13,
     max_steps: int | None = None,
 ) -> list[dt.date]:
     """Recompute the given weeks from the newest inputs and replace them in the table.
@@ -61,10 +62,13 @@ def backfill_weeks(
     done = progress.completed()
     pending = [w for w in sorted(set(weeks)) if w.isoformat() not in done]
     completed: list[dt.date] = []
+    if not pending:
+        return completed
+    per_product = product_weeks(raw_sales, pending, params)
     for n, step in enumerate(_steps(pending, weeks_per_step)):
         if max_steps is not None and n >= max_steps:
             break
-        batch = report_for_weeks(raw_sales, bb, step, params)
+        batch = report_from_product_weeks(per_product, bb, step, params)
         report_table.replace_report_keys(spark, batch, table_path, per_week=True)
         progress.record([w.isoformat() for w in step])
         completed.extend(step)
@@ -91,7 +95,7 @@ def run_requests(
     params: ReportParams,
     *,
     progress_path: str,
-    requests_per_step: int = 16,
+    requests_per_step: int = 32,
     max_steps: int | None = None,
 ) -> list[int]:
     """Run the weekly job for every valid request, in arrival order.
@@ -105,11 +109,14 @@ def run_requests(
     done = progress.completed()
     pending = [(rid, week) for rid, week in request_queue(requests) if str(rid) not in done]
     completed: list[int] = []
+    if not pending:
+        return completed
+    per_product = product_weeks(raw_sales, sorted({week for _, week in pending}), params)
     for n, step in enumerate(_steps(pending, requests_per_step)):
         if max_steps is not None and n >= max_steps:
             break
         weeks = sorted({week for _, week in step})
-        batch = report_for_weeks(raw_sales, bb, weeks, params)
+        batch = report_from_product_weeks(per_product, bb, weeks, params)
         report_table.replace_report_keys(spark, batch, table_path, per_week=True)
         progress.record([str(rid) for rid, _ in step])
         completed.extend(rid for rid, _ in step)

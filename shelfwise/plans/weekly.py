@@ -34,21 +34,23 @@ def product_weeks(raw_sales: DataFrame, weeks: Sequence[dt.date], params: Report
     return per_product.checkpoint(eager=True)
 
 
-def report_for_weeks(
-    raw_sales: DataFrame,
+def report_from_product_weeks(
+    per_product: DataFrame,
     bb: DataFrame,
     weeks: Sequence[dt.date],
     params: ReportParams,
     *,
     with_source: bool = False,
 ) -> DataFrame:
-    """Report rows for the given weeks of one market, all with ``params.run_date``.
+    """Report rows for the given weeks from an already built per-product frame.
 
-    Every week uses the same newest sales version, series and forecasts; imputation
-    means are per week. Only the grid weeks the requested weeks need are built.
+    ``per_product`` must cover at least these weeks; rows of other weeks are ignored.
     """
     weeks = sorted(set(weeks))
-    per_product = product_weeks(raw_sales, weeks, params)
+    if len(weeks) == 1:
+        per_product = per_product.where(F.col("period") == F.lit(weeks[0]))
+    else:
+        per_product = per_product.where(F.col("period").isin(*weeks))
     rows = buybox.week_rows(bb, weeks, params.marketplace, params.reporting_range)
     return report.assemble(
         rows,
@@ -59,6 +61,24 @@ def report_for_weeks(
     )
 
 
+def report_for_weeks(
+    raw_sales: DataFrame,
+    bb: DataFrame,
+    weeks: Sequence[dt.date],
+    params: ReportParams,
+    *,
+    with_source: bool = False,
+) -> DataFrame:
+    """Report rows for the given weeks of one market, all with ``params.run_date``.
+
+    Every week uses the same newest sales version, series and forecasts; imputation
+    means are per week. Only the grid weeks the requested weeks need are built.
+    """
+    weeks = sorted(set(weeks))
+    per_product = product_weeks(raw_sales, weeks, params)
+    return report_from_product_weeks(per_product, bb, weeks, params, with_source=with_source)
+
+
 def lost_sales_report(
     raw_sales: DataFrame, bb: DataFrame, params: ReportParams, *, with_source: bool = False
 ) -> DataFrame:

@@ -106,3 +106,12 @@ def test_malformed_dates_are_quarantined(spark):
     assert [r for r in typed if r.period is None][0].sales is None  # NaN became null
     reasons = sorted(r.reason for r in quarantined)
     assert reasons == ["bad_period"] * 3 + ["bad_snapshot_week"] * 2
+
+
+def test_strict_dates_check_the_calendar(spark):
+    from shelfwise.functions.dates import strict_date
+
+    texts = ["2024-02-29", "2023-02-29", "2026-13-01", "2026-12-32", "0000-01-01", "9999-12-31", "2026-1-05"]
+    df = spark.createDataFrame([(t,) for t in texts], "x string")
+    got = [r[0] for r in df.select(strict_date("x").cast("string")).collect()]
+    assert got == ["2024-02-29", None, None, None, None, "9999-12-31", None]
