@@ -4,9 +4,9 @@ Each selected buy-box row becomes one report row (repeats stay). Product keys ma
 exactly; a null key matches nothing, so those rows are set aside before the joins
 instead of piling into one join task, and rejoin the result with no anchor or flag.
 
-For a single week the anchor side holds one row per product, so both joins (anchors,
-then coverage flags) are on ``product_id`` alone: the buy-box rows are shuffled once,
-and the per-product frames arrive already partitioned by product.
+Anchors and coverage flags arrive together in one per-product frame, already
+hash-partitioned by product. For a single week it holds one row per product, so the
+join is on ``product_id`` alone and only the buy-box rows are shuffled.
 """
 
 from __future__ import annotations
@@ -66,9 +66,14 @@ def impute_anchors(
 ) -> DataFrame:
     """Fill missing anchors with the week's mean anchor; ``imputed`` marks them.
 
-    ``means`` has one row per report week (and market), so it is broadcast.
+    With the default grouping ``means`` has one row per report week, a bound set by
+    the caller, so it is broadcast; per-market means are left to adaptive execution,
+    which broadcasts them once their measured size allows.
     """
-    out = joined.join(F.broadcast(means.select(*group_cols, "mean_anchor")), list(group_cols), "left")
+    right = means.select(*group_cols, "mean_anchor")
+    if tuple(group_cols) == ("period",):
+        right = F.broadcast(right)
+    out = joined.join(right, list(group_cols), "left")
     cols = [c for c in joined.columns if c != "anchor"]
     result = out.select(
         *cols,
