@@ -39,3 +39,19 @@ def read_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_declared(spark, table_path(data_dir, REQUEST_LOG), schemas.REPORT_REQUESTS)
+
+
+def read_source(spark: SparkSession, source: str, schema: StructType | None = None) -> DataFrame:
+    """A table by catalog name, or Parquet files by path (under ``schema`` if given)."""
+    if "/" in source or source.endswith(".parquet"):
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        return reader.parquet(source)
+    df = spark.table(source)
+    if schema is not None:
+        df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df
+
+
+def query_source(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
+    """A table from SQL text over catalog tables, with named parameters (``:name``)."""
+    return spark.sql(sql, args=args or {})

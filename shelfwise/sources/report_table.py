@@ -45,6 +45,21 @@ def ensure_report_table(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def register_report_table(spark: SparkSession, name: str, path: str) -> None:
+    """Make the table at ``path`` queryable as ``name`` in the session catalog.
+
+    The definition fixes the eight columns and the partitioning by week; creating it
+    again is a no-op. Partitions written later are picked up with ``MSCK REPAIR``.
+    """
+    ensure_report_table(spark, path)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.REPORT.fields)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+        f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{path}'"
+    )
+    spark.sql(f"MSCK REPAIR TABLE {name}")
+
+
 def append_report(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Create the table if needed and append the batch under the declared schema."""
     ensure_report_table(spark, path)

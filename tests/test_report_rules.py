@@ -115,3 +115,17 @@ def test_strict_dates_check_the_calendar(spark):
     df = spark.createDataFrame([(t,) for t in texts], "x string")
     got = [r[0] for r in df.select(strict_date("x").cast("string")).collect()]
     assert got == ["2024-02-29", None, None, None, None, "9999-12-31", None]
+
+
+def test_weekly_run_with_duplicate_weeks_leaves_the_table(spark):
+    from shelfwise.sources import report_table, schemas, storage
+
+    path = storage.new_folder(spark, "test-failed-run") + "/report"
+    stored = spark.createDataFrame(
+        [("A", "s0", 50.0, T.isoformat(), 1.0, 0.5, 1.0, "2025-04-01")], schemas.REPORT
+    )
+    report_table.import_report_export(spark, stored, path)
+    sales = [("A", NEW, T, 100), ("A", NEW, T, 101)]
+    with pytest.raises(Exception, match="two rows for one product and period"):
+        weekly.weekly_run(spark, sales_export(spark, sales), buy_box(spark, [("A", "s1", T, 50)]), path, PARAMS)
+    assert [r.seller_name for r in report_table.read_report_table(spark, path).collect()] == ["s0"]
