@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import weeks_between
+from shelfwise.sources import storage
 
 
 def _at(idx: Column, value: Column) -> Column:
@@ -42,6 +43,7 @@ def stacked_fill(series: DataFrame, buckets: int | None = None) -> DataFrame:
     Returns ``product_id``, ``period`` and ``sales`` for every grid row.
     """
     spark = series.sparkSession
+    storage.shared_dir(spark)
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = series.select(
         "product_id",
