@@ -57,3 +57,17 @@ def test_request_runs_resume_and_skip_refused_requests(spark, sf0001, inputs):
     assert first == [rid for rid, _ in queue[:20]]
     runs.run_requests(spark, sales, bb, parts, requests, jobs.CURRENT, progress_path=progress, requests_per_step=10)
     assert _table_rows(spark, parts) == _table_rows(spark, whole)
+
+
+def test_weekly_run_twice_equals_once(spark, sf0001, inputs):
+    from shelfwise.plans import weekly
+
+    sales, bb = inputs
+    once, _ = _fresh_store(spark, sf0001, "test-weekly-once")
+    weekly.weekly_run(spark, sales, bb, once, jobs.CURRENT)
+    twice, _ = _fresh_store(spark, sf0001, "test-weekly-twice")
+    weekly.weekly_run(spark, sales, bb, twice, jobs.CURRENT)
+    weekly.weekly_run(spark, sales, bb, twice, jobs.CURRENT)
+    assert _table_rows(spark, twice) == _table_rows(spark, once)
+    stored_week = [r for r in _table_rows(spark, once) if r[3] == jobs.CURRENT.week.isoformat()]
+    assert len(stored_week) >= weekly.lost_sales_report(sales, bb, jobs.CURRENT).count()
