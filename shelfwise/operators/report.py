@@ -61,6 +61,28 @@ def period_mean_anchor(joined: DataFrame, group_cols: Sequence[str] = ("period",
     )
 
 
+def weighted_mean_anchor(
+    keyed_rows: DataFrame,
+    anchors: DataFrame,
+    keys: Sequence[str],
+    group_cols: Sequence[str] = ("period",),
+) -> DataFrame:
+    """The same mean as :func:`period_mean_anchor`, from per-product row counts.
+
+    Each product's anchor is weighted by its number of buy-box rows, which equals
+    averaging over the joined rows. The counts are aggregated map-side first, so this
+    reads the buy-box rows without shuffling them a second time.
+    """
+    counts = keyed_rows.groupBy(*group_cols, *[k for k in keys if k not in group_cols]).agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    weighted = counts.join(anchors.where(F.col("anchor").isNotNull()), list(keys))
+    return weighted.groupBy(*group_cols).agg(
+        (F.sum(F.col("_rows") * F.col("anchor")) / F.sum("_rows")).alias("mean_anchor"),
+        F.sum("_rows").alias("rows_with_anchor"),
+    )
+
+
 def impute_anchors(
     joined: DataFrame, means: DataFrame, group_cols: Sequence[str] = ("period",)
 ) -> DataFrame:
@@ -142,13 +164,14 @@ def assemble(
     if not with_source:
         right = right.drop("anchor_source")
     # Null keys match nothing: keep them out of the join (and out of one hot task).
-    keyed = bb_rows.where(F.col("product_id").isNotNull()).join(right, keys, "left")
+    keyed_rows = bb_rows.where(F.col("product_id").isNotNull())
+    keyed = keyed_rows.join(right, keys, "left")
     nulls = {"anchor": "double", "flag": "double"} | (
         {"anchor_source": "string"} if with_source else {}
     )
     unkeyed = _with_nulls(bb_rows.where(F.col("product_id").isNull()), nulls)
     joined = keyed.unionByName(unkeyed)
-    means = period_mean_anchor(joined, group_cols)
+    means = weighted_mean_anchor(keyed_rows, right.select(*keys, "anchor"), keys, group_cols)
     valued = lost_sales_amounts(impute_anchors(joined, means, group_cols))
     market_cols = [c for c in group_cols if c != "period"]
     source_cols = ["anchor_source"] if with_source else []
