@@ -56,6 +56,28 @@ def share_totals(bb: DataFrame) -> DataFrame:
     )
 
 
+def share_outliers(bb: DataFrame, tolerance: float = 5.0) -> DataFrame:
+    """Groups (product, week, marketplace, range) whose shares do not add up.
+
+    A group is an outlier when its non-null shares sum to more than ``tolerance``
+    points away from 100, or when it holds a null share. ``deviation`` is the sum
+    minus 100 (null when every share is null).
+    """
+    totals = share_totals(bb).where(F.col("product_id").isNotNull())
+    deviation = F.col("share_total") - 100
+    return totals.select(
+        "product_id",
+        "period",
+        "marketplace",
+        "reporting_range",
+        "observations",
+        "sellers",
+        "share_total",
+        "null_shares",
+        deviation.alias("deviation"),
+    ).where((F.abs(deviation) > tolerance) | (F.col("null_shares") > 0) | F.col("share_total").isNull())
+
+
 def seller_name_variants(bb: DataFrame) -> DataFrame:
     """Raw seller names whose folded form (edge white space removed, lower case) is
     shared with at least one other raw name."""

@@ -708,3 +708,15 @@ JOIN actual a ON f.product_id = a.product_id AND f.period = a.period
 WHERE f.sales IS NOT NULL
 GROUP BY 1
 """
+
+SHARE_OUTLIERS = """
+WITH t AS (
+  SELECT product_id, period, marketplace, reporting_range, count(*) AS observations,
+         count(DISTINCT seller_name) AS sellers, sum(buy_box_percent) AS share_total,
+         count(*) FILTER (WHERE buy_box_percent IS NULL) AS null_shares
+  FROM buy_box_observations WHERE product_id IS NOT NULL
+  GROUP BY product_id, period, marketplace, reporting_range
+)
+SELECT *, share_total - 100 AS deviation FROM t
+WHERE abs(share_total - 100) > 5 OR null_shares > 0 OR share_total IS NULL
+"""

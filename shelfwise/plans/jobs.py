@@ -284,6 +284,11 @@ def buy_box_share_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return buybox.share_totals(_bb(spark, data_dir))
 
 
+def share_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buy-box groups whose shares miss 100 by more than 5 points or hold a null share."""
+    return buybox.share_outliers(_bb(spark, data_dir), tolerance=5.0)
+
+
 def seller_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return buybox.seller_name_variants(_bb(spark, data_dir))
 
