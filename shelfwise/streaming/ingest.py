@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators import snapshots
 from shelfwise.sources import schemas
@@ -40,6 +41,16 @@ def _batch_folder(table: str, batch_id: int) -> str:
     return f"{table}/batch={batch_id}"
 
 
+def _run(writer, every: str | None) -> StreamingQuery | None:
+    """Start the stream. Without ``every``, process what has landed and stop; with
+    it (for example ``"5 minutes"``), keep running on that schedule and return the
+    query for the caller to monitor and stop."""
+    if every is None:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return None
+    return writer.trigger(processingTime=every).start()
+
+
 def ingest_sales(
     spark: SparkSession,
     landing_dir: str,
@@ -49,8 +60,13 @@ def ingest_sales(
     *,
     files_per_batch: int | None = None,
     pattern: str = SALES_PATTERN,
-) -> None:
-    """Process every sales export file that has landed, then stop (restartable)."""
+    every: str | None = None,
+) -> StreamingQuery | None:
+    """Split landed sales export files into typed and quarantined rows (restartable).
+
+    Without ``every`` the stream processes what has landed and stops; with ``every``
+    it keeps running on that schedule and the running query is returned.
+    """
     stream = _source(spark, landing_dir, pattern, schemas.RAW_SALES, files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -65,13 +81,7 @@ def ingest_sales(
         finally:
             batch.unpersist()
 
-    query = (
-        stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    return _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), every)
 
 
 def read_typed_sales(spark: SparkSession, typed_table: str) -> DataFrame:
@@ -94,17 +104,16 @@ def ingest_buy_box(
     *,
     files_per_batch: int | None = None,
     pattern: str = BUY_BOX_PATTERN,
-) -> None:
-    """Append every landed buy-box file to ``table`` exactly once, then stop."""
+    every: str | None = None,
+) -> StreamingQuery | None:
+    """Append every landed buy-box file to ``table`` exactly once (``every`` as above)."""
     stream = _source(spark, landing_dir, pattern, schemas.BUY_BOX, files_per_batch)
-    query = (
+    writer = (
         stream.writeStream.format("parquet")
         .option("path", table)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    return _run(writer, every)
 
 
 def read_buy_box_table(spark: SparkSession, table: str) -> DataFrame:
@@ -120,8 +129,9 @@ def count_buy_box_weeks(
     *,
     files_per_batch: int | None = None,
     pattern: str = BUY_BOX_PATTERN,
-) -> None:
-    """Add every landed buy-box file to the running week counts, then stop."""
+    every: str | None = None,
+) -> StreamingQuery | None:
+    """Add every landed buy-box file to the running week counts (``every`` as above)."""
     stream = _source(spark, landing_dir, pattern, schemas.BUY_BOX, files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -136,13 +146,7 @@ def count_buy_box_weeks(
         finally:
             batch.unpersist()
 
-    query = (
-        stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    return _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), every)
 
 
 def week_counts(spark: SparkSession, partials: str) -> DataFrame:

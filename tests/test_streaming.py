@@ -58,3 +58,20 @@ def test_buy_box_stream_keeps_late_rows_and_counts_update(spark):
     assert ingest.read_buy_box_table(spark, f"{base}/table").count() == 5
     counts = ingest.week_counts(spark, f"{base}/partials").collect()
     assert [(r.observations, r.products) for r in counts] == [(5, 3)]
+
+
+def test_scheduled_stream_keeps_running_until_stopped(spark):
+    base = _local_folder(spark, "test-scheduled-stream")
+    landing = os.path.join(base, "landing")
+    os.makedirs(landing)
+    w = dt.date(2025, 1, 5)
+    query = ingest.ingest_buy_box(spark, landing, f"{base}/table", f"{base}/ck", every="1 second")
+    try:
+        _land(buy_box(spark, [("A", "s1", w, 50)]), landing, "buy_box_observations-1.parquet")
+        query.processAllAvailable()
+        _land(buy_box(spark, [("B", "s2", w, 25)]), landing, "buy_box_observations-2.parquet")
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert ingest.read_buy_box_table(spark, f"{base}/table").count() == 2
