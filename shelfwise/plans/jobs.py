@@ -98,18 +98,22 @@ def normalize_sales_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw sales rows whose date text cannot be read, with the reason."""
     return snapshots.quarantined_sales(_sales(spark, data_dir))
 
 
 def newest_snapshot_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest export version, which every later step uses."""
     return snapshots.newest_version(_sales(spark, data_dir))
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the newest export version only."""
     return _latest(spark, data_dir)
 
 
 def product_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last period of each product in the newest version, and the Sundays between."""
     bounds = snapshots.product_bounds(_latest(spark, data_dir))
     return bounds.withColumn(
         "grid_weeks", sundays_between(F.col("first_period"), F.col("last_period")).cast("int")
@@ -117,10 +121,12 @@ def product_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's series on every Sunday of its own range; missing weeks are null."""
     return series.weekly_grid(_full_series(spark, data_dir))
 
 
 def interpolate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's weekly series with gaps filled linearly between known weeks."""
     return series.interpolate_gaps(_full_series(spark, data_dir))
 
 
@@ -130,10 +136,12 @@ def interpolate_gaps_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid weeks that had to be filled, whether a row existed, and the filled value."""
     return series.missing_weeks(_full_series(spark, data_dir))
 
 
 def forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many weeks each product's forecast runs (at least 12, up to the run date)."""
     return series.forecast_horizons(
         _full_series(spark, data_dir), CURRENT.run_date, CURRENT.min_horizon
     )
@@ -149,19 +157,23 @@ def _forecast(grid: DataFrame, run_date: dt.date) -> DataFrame:
 
 
 def moving_average_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recursive 26-week moving-average forecast of every product."""
     return _forecast(_full_series(spark, data_dir), CURRENT.run_date)
 
 
 def extended_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filled history followed by the forecast, ordered by product and week."""
     grid = _full_series(spark, data_dir)
     return series.extended_series(grid, _forecast(grid, CURRENT.run_date))
 
 
 def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw weeks per product in the newest version and the short-history flag."""
     return _coverage(spark, data_dir)
 
 
 def sales_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's sales value at the report week (observed, filled or forecast)."""
     return _week_anchors(spark, data_dir).select("product_id", "period", "anchor")
 
 
@@ -196,23 +208,28 @@ def weekly_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def non_sunday_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest-version rows on other weekdays, and whether they set a grid bound."""
     return snapshots.non_sunday_rows(_latest(spark, data_dir))
 
 
 def duplicate_period_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product weeks reported more than once within one export version."""
     return snapshots.duplicate_periods(snapshots.typed_sales(_sales(spark, data_dir)))
 
 
 def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product weeks the newest version restated, added or removed against the previous."""
     return snapshots.snapshot_revisions(_sales(spark, data_dir))
 
 
 def snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per export version: size, products, date range, nulls, quarantined rows."""
     raw = _sales(spark, data_dir)
     return snapshots.snapshot_summary(snapshots.typed_sales(raw), snapshots.quarantined_sales(raw))
 
 
 def products_dropped_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products seen in an older version but absent from the newest."""
     return snapshots.products_dropped_from_latest(snapshots.typed_sales(_sales(spark, data_dir)))
 
 
@@ -273,14 +290,17 @@ def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def buy_box_market_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buy-box shares of one marketplace and range over all weeks."""
     return buybox.market_scan(_bb(spark, data_dir), CURRENT.marketplace, CURRENT.reporting_range)
 
 
 def buy_box_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buy-box rows that enter the week's report."""
     return _bb_week(spark, data_dir)
 
 
 def buy_box_share_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sellers and summed shares per product, week, marketplace and range."""
     return buybox.share_totals(_bb(spark, data_dir))
 
 
@@ -290,14 +310,17 @@ def share_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seller names that differ only in case or edge white space."""
     return buybox.seller_name_variants(_bb(spark, data_dir))
 
 
 def buy_box_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buy-box rows delivered more than once, with their copies."""
     return buybox.repeated_rows(_bb(spark, data_dir))
 
 
 def approx_seller_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct products per seller and week (within a few percent)."""
     return buybox.seller_product_reach(_bb(spark, data_dir))
 
 
@@ -305,50 +328,61 @@ def approx_seller_product_reach(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def anchor_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week's buy-box rows with their product's anchor, before imputation."""
     return report.anchor_join(_bb_week(spark, data_dir), _week_anchors(spark, data_dir), single_week=True)
 
 
 def period_mean_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week's mean anchor over the joined rows, used for imputation."""
     return report.period_mean_anchor(anchor_join(spark, data_dir))
 
 
 def impute_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined rows with missing anchors filled by the weekly mean."""
     joined = anchor_join(spark, data_dir)
     return report.impute_anchors(joined, report.period_mean_anchor(joined))
 
 
 def lost_sales_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined, imputed rows with the amount attributed to each seller."""
     return report.lost_sales_amounts(impute_anchors(spark, data_dir)).drop("imputed")
 
 
 def coverage_flag_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amounts with the short-history flag attached."""
     return report.coverage_flag_join(lost_sales_amounts(spark, data_dir), _coverage(spark, data_dir))
 
 
 def report_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The joined rows shaped into the fixed eight-column report."""
     return report.report_format(coverage_flag_join(spark, data_dir), CURRENT.run_date)
 
 
 def lost_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week's report: buy-box rows with anchor, amount and flag."""
     return weekly.lost_sales_report(_sales(spark, data_dir), _bb(spark, data_dir), CURRENT)
 
 
 def report_with_anchor_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week's report, each row labelled with where its anchor came from."""
     return weekly.lost_sales_report(
         _sales(spark, data_dir), _bb(spark, data_dir), CURRENT, with_source=True
     )
 
 
 def anchor_source_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week's report summarised by anchor source and flag."""
     return weekly.anchor_source_breakdown(report_with_anchor_source(spark, data_dir))
 
 
 def multi_week_weeks() -> list[dt.date]:
+    """The Sundays of the multi-week report."""
     n = (MULTI_WEEK_LAST - MULTI_WEEK_FIRST).days // 7
     return [MULTI_WEEK_FIRST + dt.timedelta(days=7 * i) for i in range(n + 1)]
 
 
 def multi_week_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report rows for a range of weeks at once, with one run date."""
     return weekly.report_for_weeks(
         _sales(spark, data_dir), _bb(spark, data_dir), multi_week_weeks(), CURRENT
     )
@@ -367,6 +401,7 @@ def reference_faithful_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_markets_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week's report for every marketplace and range, each imputed on its own."""
     return weekly.all_markets_report(_sales(spark, data_dir), _bb(spark, data_dir), CURRENT)
 
 
@@ -414,30 +449,37 @@ def unmatched_buy_box_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_weekly_lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored lost sales per seller and week, with products covered."""
     return store.seller_weekly_lost_sales(_store(spark, data_dir))
 
 
 def top_sellers_by_lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten sellers with the most stored lost sales in each week."""
     return store.top_sellers(store.seller_weekly_lost_sales(_store(spark, data_dir)), 10)
 
 
 def product_lost_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored shares and lost sales per product and week."""
     return store.product_lost_sales_totals(_store(spark, data_dir))
 
 
 def lost_sales_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's weekly stored total next to the week before."""
     return store.week_over_week(store.seller_weekly_lost_sales(_store(spark, data_dir)))
 
 
 def mart_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored week: rows, products, runs and the last run date."""
     return store.run_summary(_store(spark, data_dir))
 
 
 def mart_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored report rows present more than once."""
     return store.repeated_rows(_store(spark, data_dir))
 
 
 def approx_lost_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of lost sales per stored week."""
     return store.lost_sales_quantiles(_store(spark, data_dir))
 
 
@@ -470,6 +512,7 @@ def batch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows a merge of the week's report keeps."""
     return report_table.surviving_rows(_store(spark, data_dir), _batch(spark, data_dir))
 
 
@@ -498,18 +541,21 @@ def mart_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_keyed_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table after merging the week's report into it."""
     path = _copy_store(spark, data_dir, "keyed-replace")
     report_table.replace_report_keys(spark, _batch(spark, data_dir), path)
     return report_table.read_report_table(spark, path)
 
 
 def mart_create_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table after appending the week's report under the fixed schema."""
     path = _copy_store(spark, data_dir, "create-append")
     report_table.append_report(spark, _batch(spark, data_dir), path)
     return report_table.read_report_table(spark, path)
 
 
 def weekly_lost_sales_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly job end to end: quarantine, report, merge; the stored table after it."""
     path = _copy_store(spark, data_dir, "weekly-run")
     quarantine = path.rsplit("/", 1)[0] + "/sales_quarantine"
     weekly.weekly_run(
@@ -519,6 +565,7 @@ def weekly_lost_sales_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each received request checked, with its tenant, week and status."""
     return validate_requests(readers.read_requests(spark, data_dir))
 
 
