@@ -483,6 +483,32 @@ def approx_lost_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return store.lost_sales_quantiles(_store(spark, data_dir))
 
 
+def stored_vs_recomputed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored week: rows and lost sales as stored next to a recomputation on the
+    newest inputs, to review what a backfill would change before running it."""
+    stored = _store(spark, data_dir)
+    weeks = sorted(
+        {r.week for r in stored.select(F.to_date("period", "yyyy-MM-dd").alias("week")).distinct().collect()}
+        - {None}
+    )
+    recomputed = weekly.report_for_weeks(_sales(spark, data_dir), _bb(spark, data_dir), weeks, CURRENT)
+
+    def totals(df: DataFrame, tag: str) -> DataFrame:
+        return df.groupBy("period").agg(
+            F.count(F.lit(1)).alias(f"{tag}_rows"), F.sum("lost_sales").alias(f"{tag}_lost_sales")
+        )
+
+    both = totals(stored, "stored").join(totals(recomputed, "recomputed"), "period", "full_outer")
+    return both.select(
+        "period",
+        F.coalesce(F.col("stored_rows"), F.lit(0)).alias("stored_rows"),
+        F.coalesce(F.col("recomputed_rows"), F.lit(0)).alias("recomputed_rows"),
+        "stored_lost_sales",
+        "recomputed_lost_sales",
+        (F.col("recomputed_lost_sales") - F.col("stored_lost_sales")).alias("change"),
+    )
+
+
 def mart_null_key_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite, in place, the stored weeks holding keys saved as 'nan' or 'None'."""
     path = _copy_store(spark, data_dir, "null-key-migration")
