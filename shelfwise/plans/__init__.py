@@ -1,5 +1,5 @@
 """End-to-end jobs composed from the operators."""
 
-from shelfwise.plans import jobs, weekly
+from shelfwise.plans import faithful, jobs, runs, weekly
 
-__all__ = ["jobs", "weekly"]
+__all__ = ["faithful", "jobs", "runs", "weekly"]
