@@ -4,9 +4,9 @@ Each selected buy-box row becomes one report row (repeats stay). Product keys ma
 exactly; a null key matches nothing, so those rows are set aside before the joins
 instead of piling into one join task, and rejoin the result with no anchor or flag.
 
-Anchors and coverage flags arrive together in one per-product frame, already
-hash-partitioned by product. For a single week it holds one row per product, so the
-join is on ``product_id`` alone and only the buy-box rows are shuffled.
+Anchors and coverage flags arrive together in one per-product frame. For a single week
+it holds one row per product, so the join is on ``product_id`` alone: the buy-box rows
+are shuffled once, next to one row per product.
 """
 
 from __future__ import annotations

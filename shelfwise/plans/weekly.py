@@ -19,8 +19,9 @@ def product_weeks(raw_sales: DataFrame, weeks: Sequence[dt.date], params: Report
     The frame is checkpointed (written once to the session's shared checkpoint
     folder): a report reads it twice, for its rows and for their mean, and Catalyst
     would otherwise build the series twice, since each reader prunes it differently.
-    The checkpoint keeps the hash partitioning by product, and it is where a bad
-    export (two rows for one product and week) stops the job, before any write.
+    The checkpoint cuts the lineage (readers join its one row per product and week,
+    shuffled by product), and it is where a bad export (two rows for one product and
+    week) stops the job, before any write.
     """
     storage.shared_dir(raw_sales.sparkSession)
     per_product = series.product_weeks(
