@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -51,3 +51,17 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs_and_path(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
+
+
+def bucketed_table(df: DataFrame, name: str, columns: list[str], buckets: int) -> DataFrame:
+    """Write ``df`` once to a fresh folder in the shared folder, bucketed by ``columns``,
+    and read it back as a table.
+
+    Reading a bucketed table keeps its hash partitioning on ``columns``, so a later
+    join on them shuffles only the other side. The write also cuts the lineage.
+    """
+    spark = df.sparkSession
+    folder = new_folder(spark, name)
+    table = f"{name.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
+    df.write.bucketBy(buckets, *columns).option("path", folder).saveAsTable(table)
+    return spark.table(table)
