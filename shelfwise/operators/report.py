@@ -71,11 +71,18 @@ def weighted_mean_anchor(
 
     Each product's anchor is weighted by its number of buy-box rows, which equals
     averaging over the joined rows. The counts are aggregated map-side first, so this
-    reads the buy-box rows without shuffling them a second time.
+    reads the buy-box rows without shuffling them a second time. When ``keys`` omit the
+    week, the rows must all be of one week.
     """
-    counts = keyed_rows.groupBy(*group_cols, *[k for k in keys if k not in group_cols]).agg(
-        F.count(F.lit(1)).alias("_rows")
-    )
+    rest = [g for g in group_cols if g not in keys]
+    if rest == ["period"]:
+        # One week (the join keys omit it): counting by the join keys alone gives the
+        # counts the partitioning of the join, so they are shuffled once.
+        counts = keyed_rows.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("_rows"), F.max("period").alias("period")
+        )
+    else:
+        counts = keyed_rows.groupBy(*keys, *rest).agg(F.count(F.lit(1)).alias("_rows"))
     weighted = counts.join(anchors.where(F.col("anchor").isNotNull()), list(keys))
     return weighted.groupBy(*group_cols).agg(
         (F.sum(F.col("_rows") * F.col("anchor")) / F.sum("_rows")).alias("mean_anchor"),
