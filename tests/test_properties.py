@@ -1,9 +1,10 @@
-"""Properties of gap filling and the forecast on generated series."""
+"""Properties of gap filling, the forecast and the imputation mean on generated data."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from builders import latest_rows, sundays
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -56,3 +57,30 @@ def test_forecast_stays_within_its_starting_window(spark, vals):
     for r in fc:
         assert min(window) - 1e-6 <= r.sales <= max(window) + 1e-6
         assert r.moving_average == r.sales
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.sampled_from([0, 7])), max_size=15),
+    anchors=st.dictionaries(st.sampled_from(["a", "b", "c"]), st.one_of(st.none(), st.floats(0, 500))),
+)
+def test_weighted_mean_equals_the_row_mean(spark, rows, anchors):
+    from shelfwise.operators import report
+
+    weeks = [START, START + dt.timedelta(days=7)]
+    bb = spark.createDataFrame(
+        [(p, weeks[0] + dt.timedelta(days=d)) for p, d in rows], "product_id string, period date"
+    )
+    per_week = spark.createDataFrame(
+        [(p, w, v) for p, v in anchors.items() for w in weeks], "product_id string, period date, anchor double"
+    )
+    keys = ["product_id", "period"]
+    keyed = bb.where(bb.product_id.isNotNull())
+    joined = keyed.join(per_week, keys, "left")
+    plain = {r.period: r.mean_anchor for r in report.period_mean_anchor(joined).collect()}
+    weighted = {r.period: r.mean_anchor for r in report.weighted_mean_anchor(keyed, per_week, keys).collect()}
+    for week, value in plain.items():
+        if value is None:
+            assert weighted.get(week) is None
+        else:
+            assert weighted[week] == pytest.approx(value)
