@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import decontaminate, language_id, licenses, nearest, secret_scan, sentencepieces, sharding
+from shelfwise.llm import decontaminate, language_id, licenses, nearest, ngram_join, secret_scan, sentencepieces, sharding
 from shelfwise.sources import storage
 
 SHARDS = 40
@@ -90,3 +90,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth embedding, among all others."""
     storage.shared_dir(spark)
     return nearest.nearest(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group that links of similar five-word shingles put it in."""
+    return ngram_join.similar_groups(read(spark, data_dir, "documents"))
