@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import decontaminate, language_id, licenses, nearest, ngram_join, secret_scan, sentencepieces, sharding
+from shelfwise.llm import decontaminate, language_id, licenses, nearest, ngram_join, secret_scan, sentencepieces, sharding, suffix_tree
 from shelfwise.sources import storage
 
 SHARDS = 40
@@ -95,3 +95,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group that links of similar five-word shingles put it in."""
     return ngram_join.similar_groups(read(spark, data_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document, by word shares and by a suffix tree; nine in
+    ten documents teach them."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", (~_held_out(10)).alias("learns"))
+    found = suffix_tree.scores(docs, "learns")
+    return found.select("doc_id", (~F.col("learns")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
