@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import decontaminate, language_id, licenses, nearest, ngram_join, secret_scan, sentencepieces, sharding, suffix_tree
+from shelfwise.llm import decontaminate, html_text, language_id, licenses, nearest, ngram_join, secret_scan, sentencepieces, sharding, suffix_tree
 from shelfwise.sources import storage
 
 SHARDS = 40
@@ -103,3 +103,10 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").select("doc_id", "text", (~_held_out(10)).alias("learns"))
     found = suffix_tree.scores(docs, "learns")
     return found.select("doc_id", (~F.col("learns")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = read(spark, data_dir, "pages")
+    found = pages.select("page_id", "url", html_text.extractor(html_text.fit(pages))(F.col("html")).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
