@@ -78,12 +78,7 @@ class Vocabulary:
 
     def apart(self, left: str, right: str) -> bool:
         """Whether the merge order leaves these neighbouring pieces as they are."""
-        if (known := self._pairs.get((left, right))) is None:
-            if len(self._pairs) >= KEPT_PAIRS:
-                self._pairs.clear()
-            known = self.merged(left + right) == ([left, right] if left else [right])
-            self._pairs[left, right] = known
-        return known
+        return self.merged(left + right) == ([left, right] if left else [right])
 
     def piece_ids(self, piece: str) -> tuple[int, ...]:
         if (k := self.ids.get(piece)) is not None:
@@ -95,53 +90,62 @@ class Vocabulary:
     def encode_words(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
         """The ids of each word, by one depth-first pass over the trie of the words."""
         out, before = {}, ""
-        step = self._after_merges if self.merges else self._best_sum
         # By end of the prefix: its last piece, the score so far, all ids.
-        last, score, ids = [""], [0.0], [()]
+        states = [("", 0.0, ())]
+        extend = self._after_merges if self.merges else self._best_sums
         for word in sorted(words):
             shared = 0
             for a, b in zip(before, word):
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1 :], score[shared + 1 :], ids[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                start, total = step(word, end, last, score)
-                piece = word[start:end]
-                last.append(piece)
-                score.append(total)
-                ids.append(ids[start] + self.piece_ids(piece))
-            out[word] = ids[-1]
+            del states[shared + 1 :]
+            extend(word, states)
+            out[word] = states[-1][2]
             before = word
         return out
 
-    def _after_merges(self, word: str, end: int, last: list[str], score: list[float]) -> tuple[int, float]:
-        """Start of the one last piece that the merge order allows; short pieces are the likeliest."""
-        pieces, pairs = self.ids, self._pairs
-        for start in range(end - 1, max(0, end - self.longest) - 1, -1):
-            piece = word[start:end]
-            if piece in pieces or start == end - 1:
-                known = pairs.get((last[start], piece))
-                if known or known is None and self.apart(last[start], piece):
-                    return start, 0.0
-        raise ValueError(f"no segmentation of {word[:end]!r}")
-
-    def _best_sum(self, word: str, end: int, last: list[str], score: list[float]) -> tuple[int, float]:
-        """Start of the last piece on the path with the highest sum of scores, and that sum."""
-        best = (end - 1, score[end - 1] + self.scores.get(word[end - 1], self.lowest))
-        for start in range(max(0, end - self.longest), end - 1):
-            own = self.scores.get(word[start:end])
-            if own is not None and score[start] + own > best[1]:
-                best = (start, score[start] + own)
-        return best
+    def _after_merges(self, word: str, states: list[tuple]) -> None:
+        """Add a state for each further end: its last piece is the one that the merge order
+        allows after the state before it. Short pieces are the likeliest."""
+        judged, ids = self._pairs, self.ids
+        if len(judged) > KEPT_PAIRS:
+            judged.clear()
+        for end in range(len(states), len(word) + 1):
+            for start in range(end - 1, -1, -1):
+                piece = word[start:end]
+                if piece in ids or start == end - 1:
+                    last, _, done = states[start]
+                    known = judged.get((last, piece))
+                    if known is None:
+                        known = judged[last, piece] = self.apart(last, piece)
+                    if known:
+                        break
+            else:
+                raise ValueError(f"no segmentation of {word[:end]!r}")
+            own = ids.get(piece)
+            states.append((piece, 0.0, (*done, own) if own is not None else done + self.piece_ids(piece)))
+
+    def _best_sums(self, word: str, states: list[tuple]) -> None:
+        """Add a state for each further end: the path with the highest sum of scores."""
+        for end in range(len(states), len(word) + 1):
+            best, total = end - 1, states[end - 1][1] + self.scores.get(word[end - 1], self.lowest)
+            for start in range(max(0, end - self.longest), end - 1):
+                own = self.scores.get(word[start:end])
+                if own is not None and states[start][1] + own > total:
+                    best, total = start, states[start][1] + own
+            piece = word[best:end]
+            states.append((piece, total, states[best][2] + self.piece_ids(piece)))
 
     def encode(self, texts: Sequence[str | None]) -> list[Iterable[int] | None]:
         """The ids of each text; null for null, none for an empty text."""
         words = [_WORD.findall(" " + t) if t else [] for t in texts]
-        new = set(chain.from_iterable(words)).difference(self._words)
-        if len(self._words) + len(new) > KEPT_WORDS:
+        own = set(chain.from_iterable(words))
+        new = own.difference(self._words)
+        if len(self._words) + len(new) > KEPT_WORDS:  # what this batch has again is worth keeping
+            again = {w: self._words[w] for w in own.difference(new)}
             self._words.clear()
-            new = set(chain.from_iterable(words))
+            self._words.update(again)
         self._words.update(self.encode_words(new))
         get = self._words.__getitem__
         return [None if t is None else list(chain.from_iterable(map(get, w))) for t, w in zip(texts, words)]
