@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text accepted as a date: four-digit year, two-digit month and day, nothing else.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Text accepted as a date: four-digit year, two-digit month and day, nothing else. \z is
+# the very end; $ would also match before a final line end.
+ISO_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 ISO_DATE_FORMAT = "yyyy-MM-dd"
 
 
@@ -74,5 +75,5 @@ LENIENT_FORMATS = ["yyyy-MM-dd", "yyyy/MM/dd", "dd-MM-yyyy", "MM/dd/yyyy"]
 
 def lenient_date(text: Column | str) -> Column:
     """Parse date text the forgiving way: several layouts, edge spaces, a time part."""
-    t = F.regexp_replace(F.trim(_col(text)), r"T.*$", "")
+    t = F.regexp_replace(F.trim(_col(text)), r"[T ][0-9]{1,2}:.*$", "")
     return F.coalesce(*[F.try_to_date(t, f) for f in LENIENT_FORMATS])

@@ -105,17 +105,18 @@ def repeated_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def seller_product_reach(bb: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def seller_product_reach(bb: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct products per seller and week, across all markets.
 
-    HyperLogLog++ sketches are merged map-side, so a seller holding a large share of
-    all rows costs no more than any other.
+    HyperLogLog sketches of up to 2**lg_k registers are merged map-side, so a seller
+    holding a large share of all rows costs no more than any other. Small groups keep a
+    plain list of hashes, which is small and exact.
     """
     return (
         bb.where(F.col("seller_name").isNotNull())
         .groupBy("seller_name", "period")
         .agg(
-            F.approx_count_distinct("product_id", rsd=relative_error)
+            F.hll_sketch_estimate(F.hll_sketch_agg("product_id", lg_k))
             .cast("double")
             .alias("products_estimate")
         )

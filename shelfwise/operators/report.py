@@ -95,13 +95,11 @@ def impute_anchors(
 ) -> DataFrame:
     """Fill missing anchors with the week's mean anchor; ``imputed`` marks them.
 
-    With the default grouping ``means`` has one row per report week, a bound set by
-    the caller, so it is broadcast; per-market means are left to adaptive execution,
-    which broadcasts them once their measured size allows.
+    ``means`` has one row per report week, or per market and range of the week, whatever
+    the number of buy-box rows. It is broadcast, so that those rows are never shuffled
+    onto a handful of keys.
     """
-    right = means.select(*group_cols, "mean_anchor")
-    if tuple(group_cols) == ("period",):
-        right = F.broadcast(right)
+    right = F.broadcast(means.select(*group_cols, "mean_anchor"))
     out = joined.join(right, list(group_cols), "left")
     cols = [c for c in joined.columns if c != "anchor"]
     result = out.select(

@@ -116,7 +116,10 @@ def _series_rows(
     if weeks is None:
         emitted = tagged(owned(None, None), True, True)
     else:
-        lo, hi = F.lit(min(weeks)), F.lit(max(weeks))
+        # Grid weeks are Sundays: from the first one requested or after, to the last before.
+        first, last = min(weeks), max(weeks)
+        lo = F.lit(first + dt.timedelta(days=6 - first.weekday()))
+        hi = F.lit(last - dt.timedelta(days=(last.weekday() + 1) % 7))
         tail_lo = F.date_sub(grid_end, 7 * (window - 1))
         tail = F.when(hi > grid_end, owned(tail_lo, grid_end)).otherwise(empty)
         emitted = F.concat(tagged(owned(lo, hi), True, False), tagged(tail, False, True))

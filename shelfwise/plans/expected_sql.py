@@ -725,7 +725,7 @@ STORED_VS_RECOMPUTED = f"""
 WITH RECURSIVE {_TYPED}, {_GRID.strip()}, {_FORECAST.strip()},
 {_weekly_reports("SELECT DISTINCT try_cast(period AS DATE) AS week FROM report_store").strip()},
 s AS (SELECT period, count(*) AS n, sum(lost_sales) AS total FROM report_store GROUP BY period),
-r AS (SELECT period, count(*) AS n, sum(lost_sales) AS total FROM report_m GROUP BY period)
+r AS (SELECT period, count(*) AS n, sum(lost_sales) AS total FROM merged_m GROUP BY period)
 SELECT coalesce(s.period, r.period) AS period, coalesce(s.n, 0) AS stored_rows,
        coalesce(r.n, 0) AS recomputed_rows, s.total AS stored_lost_sales,
        r.total AS recomputed_lost_sales, r.total - s.total AS change

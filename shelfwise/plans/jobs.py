@@ -163,7 +163,7 @@ def moving_average_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extended_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled history followed by the forecast, ordered by product and week."""
-    grid = _full_series(spark, data_dir)
+    grid = storage.staged(_full_series(spark, data_dir), "weekly-series")
     return series.extended_series(grid, _forecast(grid, CURRENT.run_date))
 
 
@@ -179,7 +179,7 @@ def sales_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week: products with a value, and observed, filled and forecast totals."""
-    grid = _full_series(spark, data_dir)
+    grid = storage.staged(_full_series(spark, data_dir), "weekly-series")
     history = grid.select(
         "period",
         F.col("sales").alias("value"),
@@ -239,8 +239,9 @@ def _backtest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     The older export is read alone: exact repeated rows count once, and products with
     two different values for one week are left out (the series would stop on them).
     """
-    typed = snapshots.typed_sales(_sales(spark, data_dir))
-    version = typed.where(F.col("snapshot_week") == F.lit(BACKTEST_VERSION)).distinct()
+    # The version is chosen by its text, which the scan can filter on.
+    raw = _sales(spark, data_dir).where(F.col("snapshot_week") == BACKTEST_VERSION.isoformat())
+    version = snapshots.typed_sales(raw).distinct()
     keyed = version.where(F.col("product_id").isNotNull() & F.col("period").isNotNull())
     conflicting = (
         keyed.groupBy("product_id", "period")
@@ -484,14 +485,17 @@ def approx_lost_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stored_vs_recomputed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per stored week: rows and lost sales as stored next to a recomputation on the
-    newest inputs, to review what a backfill would change before running it."""
+    """Per stored week: rows and lost sales as stored next to what a backfill on the
+    newest inputs would leave, to review it before running it."""
     stored = _store(spark, data_dir)
     weeks = sorted(
         {r.week for r in stored.select(F.to_date("period", "yyyy-MM-dd").alias("week")).distinct().collect()}
         - {None}
     )
-    recomputed = weekly.report_for_weeks(_sales(spark, data_dir), _bb(spark, data_dir), weeks, CURRENT)
+    batch = storage.staged(weekly.report_for_weeks(_sales(spark, data_dir), _bb(spark, data_dir), weeks, CURRENT), "recomputed")
+    # Stored products that the batch lacks survive a backfill.
+    kept = report_table.surviving_rows(stored, batch, per_week=True)
+    recomputed = kept.select("period", "lost_sales").unionByName(batch.select("period", "lost_sales"))
 
     def totals(df: DataFrame, tag: str) -> DataFrame:
         return df.groupBy("period").agg(

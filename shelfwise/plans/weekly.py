@@ -16,15 +16,12 @@ from shelfwise.sources import report_table, storage
 def product_weeks(raw_sales: DataFrame, weeks: Sequence[dt.date], params: ReportParams) -> DataFrame:
     """Anchors, sources and flags of every product of the newest version, per week.
 
-    The frame is written once to a table in the shared folder, bucketed by the keys
-    the report joins on: a report reads it twice, for its rows and for their mean, and
-    Catalyst would otherwise build the series twice, since each reader prunes it
-    differently. The buckets keep the hash partitioning, so those joins shuffle only
-    the buy-box side. The write is also where a bad export (two rows for one product
-    and week) stops the job, before anything else is written.
+    The frame is written once to the shared folder: a report reads it twice, for its rows
+    and for their mean, and Catalyst would otherwise build the series twice, since each
+    reader prunes it differently. Joins shuffle both sides by product, so that adaptive
+    execution can split a hot product. The write is also where a bad export (two rows for
+    one product and week) stops the job, before anything else is written.
     """
-    spark = raw_sales.sparkSession
-    storage.shared_dir(spark)
     weeks = sorted(set(weeks))
     per_product = series.product_weeks(
         snapshots.latest_snapshot(raw_sales),
@@ -34,9 +31,7 @@ def product_weeks(raw_sales: DataFrame, weeks: Sequence[dt.date], params: Report
         min_horizon=params.min_horizon,
         min_history_weeks=params.min_history_weeks,
     )
-    keys = ["product_id"] if len(weeks) == 1 else ["product_id", "period"]
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return storage.bucketed_table(per_product, "product-weeks", keys, buckets)
+    return storage.staged(per_product, "product-weeks")
 
 
 def report_from_product_weeks(

@@ -53,15 +53,11 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
-def bucketed_table(df: DataFrame, name: str, columns: list[str], buckets: int) -> DataFrame:
-    """Write ``df`` once to a fresh folder in the shared folder, bucketed by ``columns``,
-    and read it back as a table.
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder in the shared folder and read it back.
 
-    Reading a bucketed table keeps its hash partitioning on ``columns``, so a later
-    join on them shuffles only the other side. The write also cuts the lineage.
+    Later steps then share one computation, and a lost executor costs them a read only.
     """
-    spark = df.sparkSession
-    folder = new_folder(spark, name)
-    table = f"{name.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
-    df.write.bucketBy(buckets, *columns).option("path", folder).saveAsTable(table)
-    return spark.table(table)
+    folder = new_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

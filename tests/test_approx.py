@@ -8,9 +8,10 @@ from shelfwise.plans import jobs
 from shelfwise.sources import readers
 
 
-def test_product_reach_is_within_five_percent(spark, sf001):
-    approx = jobs.approx_seller_product_reach(spark, sf001)
-    bb = readers.read_buy_box(spark, sf001)
+def test_product_reach_is_within_five_percent(spark, data_root):
+    sf01 = f"{data_root}/sf0.1"
+    approx = jobs.approx_seller_product_reach(spark, sf01)
+    bb = readers.read_buy_box(spark, sf01)
     exact = (
         bb.where(F.col("seller_name").isNotNull())
         .groupBy("seller_name", "period")
