@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm import words
+from shelfwise.llm.samples import sampled_texts
 
 PATH_BITS, WORD_BITS = 8, 6
 _PATHS, _WORDS, _SHAPES = 1 << PATH_BITS, 1 << WORD_BITS, 5
@@ -306,8 +307,7 @@ def _made_up(rng: random.Random, texts: list[str]) -> tuple[list[Block], list[in
 def fit(pages: DataFrame, sample: int = 300, made_up: int = 2500, rounds: int = 9, html_column: str = "html") -> Labeller:
     """Learn from made-up layouts around texts of `sample` pages (those with the lowest
     hashes, of up to 50,000 characters), and from those pages that mark their article."""
-    short = pages.where(F.length(html_column) <= 50_000).select(F.col(html_column).alias("page"))
-    real = [blocks(r.page) for r in short.orderBy(F.xxhash64("page")).limit(sample).collect()]
+    real = [blocks(page) for page in sampled_texts(pages, html_column, sample, 50_000)]
     texts = [b.text[:600] for page in real for b in page] or ["Some words of a text.", "More words"]
     rng, examples = random.Random(11), []
     for page in real:

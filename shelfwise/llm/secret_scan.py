@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.samples import sampled_texts
+
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
@@ -184,17 +186,15 @@ def fit(docs: DataFrame, sample: int = 300, text: str = "text", made_up: int = 3
     """Learn from `sample` texts (those with the lowest hashes, of up to 20,000 characters),
     whose secrets are what the fixed patterns find, and from made-up secrets and harmless
     tokens between words of these texts. An empty table teaches the made-up ones alone."""
-    short = docs.where(F.length(text) <= 20_000)
-    rows = short.select(F.col(text).alias("text")).orderBy(F.xxhash64("text")).limit(sample).collect()
     runs, words = [], ["the", "of"]
-    for row in rows:
-        secret = [s[1:] for s in pattern_spans(row.text)]
-        found = _runs(row.text)
-        of_text = _of_text(row.text, len(found))
+    for own in sampled_texts(docs, text, sample, 20_000):
+        secret = [s[1:] for s in pattern_spans(own)]
+        found = _runs(own)
+        of_text = _of_text(own, len(found))
         for run in found:
             tags = [_BEGIN if any(a < end and start < b for a, b in secret) else _OUTSIDE for start, end in run]
-            runs.append((_features(row.text, run, of_text), tags))
-        words += row.text.split()[:50]
+            runs.append((_features(own, run, of_text), tags))
+        words += own.split()[:50]
     rng = random.Random(7)
     for _ in range(made_up):
         token, secret = _made_up(rng)
