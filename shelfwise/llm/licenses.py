@@ -83,6 +83,8 @@ RULES = (
 )
 #: Every known sentence holds one of these.
 _ANCHOR = re.compile(r"licen[sc]e|copyright|permission|redistribut|warrant|software|event shall|general public", re.I | re.A)
+#: The same for lowered text, in which a search is several times faster.
+_LOWER_ANCHOR = re.compile(_ANCHOR.pattern)
 _END = re.compile(r"(?<=[.!?;])\s+|\n\s*\n|\Z")
 _LINE = re.compile(r"[^\n]+")
 _KNOWN = [(name, re.compile(p)) for name, p in SENTENCES.items()]
@@ -99,7 +101,7 @@ def normalised(sentence: str) -> str:
 def known_sentences(text: str) -> Iterator[tuple[str, int, int]]:
     """(identifier, start, end) of each known sentence. A sentence may run over the line
     ends of a wrapped notice; where it isn't known as a whole, its lines are tried."""
-    if not _ANCHOR.search(text):
+    if not _LOWER_ANCHOR.search(text.lower()):
         return
     at = 0
     for m in _END.finditer(text):
