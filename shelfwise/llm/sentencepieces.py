@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 MARK = "▁"
 _WORD = re.compile(r" *[^ \n]+| +|\n")
 #: Encoded words and judged pairs of pieces that a task keeps at most; then it starts anew.
-KEPT_WORDS, KEPT_PAIRS = 300_000, 1_000_000
-_TEXTS_AT_ONCE = 1024
+KEPT_WORDS, KEPT_PAIRS = 100_000, 200_000
+_TEXTS_AT_ONCE = 256
 _KEPT: dict[int, tuple[dict, dict]] = {}
 
 
