@@ -30,6 +30,7 @@ _WORD = re.compile(r" *[^ \n]+| +|\n")
 KEPT_WORDS, KEPT_PAIRS = 100_000, 200_000
 _TEXTS_AT_ONCE = 256
 _KEPT: dict[int, tuple[dict, dict]] = {}
+_ID = np.dtype(np.int32)
 
 
 @dataclass
@@ -49,20 +50,24 @@ class Vocabulary:
     merges: bool
     longest: int = 0
     lowest: float = 0.0
-    _words: dict[str, tuple[int, ...]] = field(default_factory=dict, repr=False)
-    _pairs: dict[tuple[str, str], bool] = field(default_factory=dict, repr=False)
+    #: Ids are kept and joined as the bytes of 32-bit integers.
+    _packed: dict[str, bytes] = field(default_factory=dict, repr=False)
+    _words: dict[str, bytes] = field(default_factory=dict, repr=False)
+    #: By piece: the ids of each one that may follow it; empty where the merge order forbids it.
+    _next: dict[str, dict[str, bytes]] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         self.longest = max(map(len, self.ids), default=1)
         self.lowest = min(self.scores.values(), default=0.0) - 10.0  # of an unknown character
+        self._packed = {piece: _ID.type(k).tobytes() for piece, k in self.ids.items()}
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_words": None, "_pairs": None}
+        return self.__dict__ | {"_words": None, "_next": None}
 
     def __setstate__(self, state: dict) -> None:
         """Tasks that one worker process runs share what they have encoded and judged."""
         self.__dict__ |= state
-        self._words, self._pairs = _KEPT.setdefault(hash(tuple(self.ids.items())), ({}, {}))
+        self._words, self._next = _KEPT.setdefault(hash(tuple(self.ids.items())), ({}, {}))
 
     def merged(self, text: str) -> list[str]:
         """The text's pieces after all merges: the best-ranked neighbours first, then from the left."""
@@ -80,18 +85,20 @@ class Vocabulary:
         """Whether the merge order leaves these neighbouring pieces as they are."""
         return self.merged(left + right) == ([left, right] if left else [right])
 
-    def piece_ids(self, piece: str) -> tuple[int, ...]:
-        if (k := self.ids.get(piece)) is not None:
-            return (k,)
+    def piece_ids(self, piece: str) -> bytes:
+        if (own := self._packed.get(piece)) is not None:
+            return own
         if self.bytes_from < 0:
-            return (self.unknown,)
-        return tuple(self.bytes_from + b for b in piece.encode("utf-8", "surrogatepass"))
+            return _ID.type(self.unknown).tobytes()
+        return np.array([self.bytes_from + b for b in piece.encode("utf-8", "surrogatepass")], dtype=_ID).tobytes()
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """The ids of each word, by one depth-first pass over the trie of the words."""
         out, before = {}, ""
-        # By end of the prefix: its last piece, the score so far, all ids.
-        states = [("", 0.0, ())]
+        if sum(map(len, self._next.values())) > KEPT_PAIRS:
+            self._next.clear()
+        # By end of the prefix: where its last piece starts, what may follow or the score, all ids.
+        states = [(0, self._next.setdefault("", {}) if self.merges else 0.0, b"")]
         extend = self._after_merges if self.merges else self._best_sums
         for word in sorted(words):
             shared = 0
@@ -107,24 +114,28 @@ class Vocabulary:
 
     def _after_merges(self, word: str, states: list[tuple]) -> None:
         """Add a state for each further end: its last piece is the one that the merge order
-        allows after the state before it. Short pieces are the likeliest."""
-        judged, ids = self._pairs, self.ids
-        if len(judged) > KEPT_PAIRS:
-            judged.clear()
+        allows after the state before it. The last piece with one more character is the
+        likeliest, then short ones."""
         for end in range(len(states), len(word) + 1):
-            for start in range(end - 1, -1, -1):
-                piece = word[start:end]
-                if piece in ids or start == end - 1:
-                    last, _, done = states[start]
-                    known = judged.get((last, piece))
-                    if known is None:
-                        known = judged[last, piece] = self.apart(last, piece)
-                    if known:
+            start = states[end - 1][0]
+            piece = word[start:end]
+            own = states[start][1].get(piece)
+            if not own:
+                for start in range(end - 1, -1, -1):
+                    piece = word[start:end]
+                    own = states[start][1].get(piece)
+                    if own is None and (piece in self.ids or start == end - 1):
+                        own = self._judge(word[states[start][0] : start], piece)
+                    if own:
                         break
-            else:
-                raise ValueError(f"no segmentation of {word[:end]!r}")
-            own = ids.get(piece)
-            states.append((piece, 0.0, (*done, own) if own is not None else done + self.piece_ids(piece)))
+                else:
+                    raise ValueError(f"no segmentation of {word[:end]!r}")
+            states.append((start, self._next.get(piece) or self._next.setdefault(piece, {}), states[start][2] + own))
+
+    def _judge(self, left: str, right: str) -> bytes:
+        """Note the right piece's ids as what may follow the left one, or none if they merge."""
+        own = self._next.setdefault(left, {})[right] = self.piece_ids(right) if self.apart(left, right) else b""
+        return own
 
     def _best_sums(self, word: str, states: list[tuple]) -> None:
         """Add a state for each further end: the path with the highest sum of scores."""
@@ -134,10 +145,9 @@ class Vocabulary:
                 own = self.scores.get(word[start:end])
                 if own is not None and states[start][1] + own > total:
                     best, total = start, states[start][1] + own
-            piece = word[best:end]
-            states.append((piece, total, states[best][2] + self.piece_ids(piece)))
+            states.append((best, total, states[best][2] + self.piece_ids(word[best:end])))
 
-    def encode(self, texts: Sequence[str | None]) -> list[Iterable[int] | None]:
+    def encode(self, texts: Sequence[str | None]) -> list[np.ndarray | None]:
         """The ids of each text; null for null, none for an empty text."""
         words = [_WORD.findall(" " + t) if t else [] for t in texts]
         own = set(chain.from_iterable(words))
@@ -148,7 +158,7 @@ class Vocabulary:
             self._words.update(again)
         self._words.update(self.encode_words(new))
         get = self._words.__getitem__
-        return [None if t is None else list(chain.from_iterable(map(get, w))) for t, w in zip(texts, words)]
+        return [None if t is None else np.frombuffer(b"".join(map(get, w)), dtype=_ID) for t, w in zip(texts, words)]
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of the ids, without the space that encoding puts before it."""
@@ -193,8 +203,8 @@ def encoder(vocabulary: Vocabulary) -> Callable[[Column], Column]:
         parts = []
         for at in range(0, len(texts), _TEXTS_AT_ONCE):
             found = vocabulary.encode(texts.slice(at, _TEXTS_AT_ONCE).to_pylist())
-            ends = [0, *accumulate(len(x or ()) for x in found)]
-            values = np.fromiter(chain.from_iterable(x for x in found if x), dtype=np.int32, count=ends[-1])
+            ends = [0, *accumulate(0 if x is None else len(x) for x in found)]
+            values = np.concatenate([x for x in found if x is not None] or [np.zeros(0, dtype=_ID)])
             nulls = pa.array([x is None for x in found], type=pa.bool_())
             parts.append(pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()), pa.array(values), mask=nulls))
         return pa.concat_arrays(parts) if parts else pa.array([], type=pa.list_(pa.int32()))
