@@ -28,6 +28,8 @@ MARK = "▁"
 _WORD = re.compile(r" *[^ \n]+| +|\n")
 #: Encoded words and judged pairs of pieces that a task keeps at most; then it starts anew.
 KEPT_WORDS, KEPT_PAIRS = 100_000, 200_000
+#: Characters of the longest word that is kept beyond its batch.
+LONGEST_KEPT = 64
 _TEXTS_AT_ONCE = 256
 _KEPT: dict[int, tuple[dict, dict]] = {}
 _ID = np.dtype(np.int32)
@@ -97,7 +99,7 @@ class Vocabulary:
         out, before = {}, ""
         if sum(map(len, self._next.values())) > KEPT_PAIRS:
             self._next.clear()
-        # By end of the prefix: where its last piece starts, what may follow or the score, all ids.
+        # By end of the prefix: where its last piece starts, what may follow or the score, the piece's ids.
         states = [(0, self._next.setdefault("", {}) if self.merges else 0.0, b"")]
         extend = self._after_merges if self.merges else self._best_sums
         for word in sorted(words):
@@ -108,7 +110,12 @@ class Vocabulary:
                 shared += 1
             del states[shared + 1 :]
             extend(word, states)
-            out[word] = states[-1][2]
+            path, end = [], len(word)
+            while end:
+                end, _, own = states[end]
+                path.append(own)
+            path.reverse()
+            out[word] = b"".join(path)
             before = word
         return out
 
@@ -130,7 +137,7 @@ class Vocabulary:
                         break
                 else:
                     raise ValueError(f"no segmentation of {word[:end]!r}")
-            states.append((start, self._next.get(piece) or self._next.setdefault(piece, {}), states[start][2] + own))
+            states.append((start, self._next.get(piece) or self._next.setdefault(piece, {}), own))
 
     def _judge(self, left: str, right: str) -> bytes:
         """Note the right piece's ids as what may follow the left one, or none if they merge."""
@@ -145,7 +152,7 @@ class Vocabulary:
                 own = self.scores.get(word[start:end])
                 if own is not None and states[start][1] + own > total:
                     best, total = start, states[start][1] + own
-            states.append((best, total, states[best][2] + self.piece_ids(word[best:end])))
+            states.append((best, total, self.piece_ids(word[best:end])))
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray | None]:
         """The ids of each text; null for null, none for an empty text."""
@@ -158,7 +165,11 @@ class Vocabulary:
             self._words.update(again)
         self._words.update(self.encode_words(new))
         get = self._words.__getitem__
-        return [None if t is None else np.frombuffer(b"".join(map(get, w)), dtype=_ID) for t, w in zip(texts, words)]
+        found = [None if t is None else np.frombuffer(b"".join(map(get, w)), dtype=_ID) for t, w in zip(texts, words)]
+        for word in new:
+            if len(word) > LONGEST_KEPT:
+                del self._words[word]
+        return found
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of the ids, without the space that encoding puts before it."""

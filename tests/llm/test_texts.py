@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm import decontaminate, html_text, language_id, licenses, secret_scan, sentencepieces
 
 MODEL = Path(os.environ.get("TOKENIZER_DIR", "")) / "piece_bpe_32k.model"
-ODD = [None, "", " ", "a", "  two  spaces ", "line\nend\r\n\t", "日本語 ﬁ é 🙂\x00", "x" * 3000, "▁ mark", "same", "same"]
+ODD = [None, "", " ", "a", "  two  spaces ", "line\nend\r\n\t", "日本語 ﬁ é 🙂\x00", "x" * 3000, "漢字x" * 50_000, "▁ mark", "same", "same"]
 
 
 def _texts(spark, texts):
