@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are hashed in pieces of about so many bytes, which bounds the memory.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 _RANDOM = np.random.default_rng(20240611)
 _BYTE_VALUE = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
