@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 MARK = "▁"
 _WORD = re.compile(r" *[^ \n]+| +|\n")
 #: Encoded words and judged pairs of pieces that a task keeps at most; then it starts anew.
-KEPT_WORDS, KEPT_PAIRS = 100_000, 200_000
+KEPT_WORDS, KEPT_PAIRS = 200_000, 200_000
 #: Characters of the longest word that is kept beyond its batch.
 LONGEST_KEPT = 64
-_TEXTS_AT_ONCE = 256
+_TEXTS_AT_ONCE = 512
 _KEPT: dict[int, tuple[dict, dict]] = {}
 _ID = np.dtype(np.int32)
 
