@@ -3,12 +3,16 @@
 Sentences are normalised and looked up among known licence sentences. The identifiers of
 those found, in text order, are then matched against rules: a rule is the sequence of
 sentences that makes up a notice. The longest rule wins at each place.
+
+Headers of source files are read like other texts: a line of nothing but comment marks ends
+a sentence as a blank one does, and copyright and SPDX lines are sentences of their own.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -33,14 +37,18 @@ SENTENCES = {
     "bsd-warranty": r"this software is provided by the copyright holders and contributors as is .*",
     "apache-name": r"(this (work|software|project|code) is )?(released|licensed|distributed) under( the)?( terms of)?( the)? apache licen[sc]e( version)? #( #)?.*",
     "apache-comply": r"you may not use this file except in compliance with the license",
-    "apache-copy": r"you may obtain a copy of the license at .*",
+    "apache-copy": r"you may obtain a copy of the license at( .*)?",
     "apache-warranty": r"unless required by applicable law or agreed to in writing software .*",
     "gpl-name": r"(this (work|software|project|program|code) is )?(released|licensed|distributed) under( the)?( terms of)?( the)? (gnu general public licen[sc]e|gnu gpl|gpl)( v| version)? ?#.*",
-    "gpl-grant": r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license .*",
+    "free-software": r".{1,80} is free software",
+    "gpl-grant": r"(.{1,80} is free software )?you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e( .*)?",
+    "lgpl-grant": r"(.{1,80} is free software )?you can redistribute it and or modify it under the terms of the gnu (lesser|library) general public licen[sc]e( .*)?",
+    "agpl-grant": r"(.{1,80} is free software )?you can redistribute it and or modify it under the terms of the gnu affero general public licen[sc]e( .*)?",
+    "gnu-version": r"(either )?version #( #)? of the licen[sc]e( .*)?",
     "lgpl-name": r"(this (work|software|project|library|code) is )?(released|licensed|distributed) under( the)?( terms of)?( the)? (gnu lesser general public licen[sc]e|gnu lgpl|lgpl).*",
     "agpl-name": r"(this (work|software|project|program|code) is )?(released|licensed|distributed) under( the)?( terms of)?( the)? (gnu affero general public licen[sc]e|gnu agpl|agpl).*",
-    "gpl-warranty": r"this program is distributed in the hope that it will be useful but without any warranty .*",
-    "gpl-copy": r"you should have received a copy of the gnu general public license .*",
+    "gnu-warranty": r".{1,80} is distributed in the hope that it will be useful but without any warranty( .*)?",
+    "gnu-copy": r"you should have received a copy of the gnu (lesser |library |affero )?general public licen[sc]e( .*)?",
     "mpl-name": r"this source code form is subject to the terms of the mozilla public license v #.*",
     "cc-by-nc-sa": r"(this (work|text|article) is )?licensed under( a| the)? (cc by nc sa|creative commons attribution noncommercial sharealike).*",
     "cc-by-nc": r"(this (work|text|article) is )?licensed under( a| the)? (cc by nc|creative commons attribution noncommercial)( #.*| international.*| licen[sc]e.*)?",
@@ -50,6 +58,15 @@ SENTENCES = {
     "spdx": r"spdx license identifier .*",
     "reserved": r"all rights reserved.*copyright.*",
 }
+
+
+def _gnu(licence: str) -> list[tuple[str, tuple[str, ...]]]:
+    """The notices of a GNU licence: its grant, with or without each of the other sentences."""
+    parts = [("free-software",), (f"{licence.lower()}-grant",), ("gnu-version",), ("gnu-warranty",), ("gnu-copy",)]
+    choices = [(part,) if k == 1 else (part, ()) for k, part in enumerate(parts)]
+    return [(licence, sum(chosen, ())) for chosen in product(*choices)]
+
+
 #: Ordered rules: a licence and the sentences that make up its notice.
 RULES = (
     ("MIT", ("mit-grant", "mit-notice", "mit-warranty", "liability")),
@@ -67,9 +84,9 @@ RULES = (
     ("Apache-2.0", ("apache-name", "apache-comply", "apache-copy", "apache-warranty")),
     ("Apache-2.0", ("apache-name", "apache-comply", "apache-copy")),
     ("Apache-2.0", ("apache-name",)),
-    ("GPL", ("gpl-grant", "gpl-warranty", "gpl-copy")),
-    ("GPL", ("gpl-grant", "gpl-warranty")),
-    ("GPL", ("gpl-grant",)),
+    *_gnu("GPL"),
+    *_gnu("LGPL"),
+    *_gnu("AGPL"),
     ("GPL", ("gpl-name",)),
     ("LGPL", ("lgpl-name",)),
     ("AGPL", ("agpl-name",)),
@@ -85,7 +102,20 @@ RULES = (
 _ANCHOR = re.compile(r"licen[sc]e|copyright|permission|redistribut|warrant|software|event shall|general public", re.I | re.A)
 #: The same for lowered text, in which a search is several times faster.
 _LOWER_ANCHOR = re.compile(_ANCHOR.pattern)
-_END = re.compile(r"(?<=[.!?;])\s+|\n\s*\n|\Z")
+#: The end of a sentence; the dot of "v. 2.0" is none.
+_END = re.compile(r"(?<=[.!?;])(?<!\sv\.)\s+|\n(?:[^\w\n]*\n)+|\Z")
+#: Marks before the text of a comment's line.
+_MARKS = re.compile(r"\s*(?:(?:#+|//+|/?\*+|;+|--+|%+|<!--)\s+)?")
+#: Lines that are sentences of their own. A wrapped sentence can also go on with "copyright
+#: notice" or "copyright holders"; what a copyright line says of the licence isn't part of it.
+_OWN_LINE = re.compile(
+    r"""(?:^|(?<=[.!?;]\s))[^\w\n(©]*(?:
+        (?:portions\ )?(?:copyright|\(c\)|©)(?!\s+(?:notices?|holders?|owners?|laws?|licen[sc]e|statements?|and|or)\b)
+        (?:(?!\b(?:released|licen[sc]ed|distributed|available)\ under\b|\bspdx-)[^\n])*
+        |spdx-license-identifier:[^\n]*
+    )""",
+    re.I | re.M | re.X,
+)
 _LINE = re.compile(r"[^\n]+")
 _KNOWN = [(name, re.compile(p)) for name, p in SENTENCES.items()]
 _FIRST: dict[str, list[tuple[str, tuple[str, ...]]]] = {}
@@ -108,12 +138,23 @@ def known_sentences(text: str) -> Iterator[tuple[str, int, int]]:
         start, end, at = at, m.start(), m.end()
         if not _ANCHOR.search(text, start, end):
             continue
-        if name := _identifier(text[start:end]):
-            yield name, start, end
-        elif "\n" in text[start:end]:
-            for line in _LINE.finditer(text, start, end):
-                if _ANCHOR.search(line[0]) and (name := _identifier(line[0])):
-                    yield name, *line.span()
+        for own in _OWN_LINE.finditer(text, start, end):
+            yield from _known_part(text, start, own.start())
+            yield from _known_part(text, *own.span())
+            start = own.end()
+        yield from _known_part(text, start, end)
+
+
+def _known_part(text: str, start: int, end: int) -> Iterator[tuple[str, int, int]]:
+    start = min(end, _MARKS.match(text, start, end).end())
+    if not _ANCHOR.search(text, start, end):
+        return
+    if name := _identifier(text[start:end]):
+        yield name, start, start + len(text[start:end].rstrip())
+    elif "\n" in text[start:end]:
+        for line in _LINE.finditer(text, start, end):
+            if _ANCHOR.search(line[0]) and (name := _identifier(line[0])):
+                yield name, _MARKS.match(text, *line.span()).end(), line.end()
 
 
 def _identifier(sentence: str) -> str | None:
@@ -129,9 +170,10 @@ def notices(text: str | None) -> list[tuple[str, str, int, int]]:
         for licence, names in _FIRST.get(found[k][0], ()):
             if tuple(s[0] for s in found[k : k + len(names)]) == names:
                 start, end = found[k][1], found[k + len(names) - 1][2]
-                version = re.search(r"\d+(?:\.\d+)*", text[found[k][1] : found[k][2]])
+                naming = next((s for s in found[k : k + len(names)] if s[0] == "gnu-version"), found[k])
+                version = re.search(r"\d+(?:\.\d+)*", text[naming[1] : naming[2]])
                 if licence == "SPDX":
-                    licence = text[start:end].rpartition(":")[2].strip()
+                    licence = text[start:end].partition(":")[2].strip(" \t\r*/->")
                 out.append((licence, version[0] if version else "", start, end))
                 k += len(names) - 1
                 break

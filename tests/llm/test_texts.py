@@ -77,6 +77,57 @@ def test_notices_are_matched_as_sequences():
     assert licenses.notices("A driving license costs money.") == licenses.notices(None) == licenses.notices("") == []
 
 
+GPL_HEADER = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License along
+with this program; if not, write to the Free Software Foundation, Inc.,
+51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA."""
+APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+
+@pytest.mark.parametrize("mark", ["", "# ", " * ", "// "])
+@pytest.mark.parametrize(
+    "header, licence, version",
+    [
+        (GPL_HEADER, "GPL", "2"),
+        (GPL_HEADER.replace("GNU General", "GNU Lesser General").replace("version 2", "version 2.1"), "LGPL", "2.1"),
+        (APACHE_HEADER, "Apache-2.0", "2.0"),
+        (MPL_HEADER, "MPL", "2.0"),
+        ("Released under the MIT License.", "MIT", ""),
+        ("SPDX-License-Identifier: BSD-3-Clause\nimport os", "BSD-3-Clause", "3"),
+    ],
+)
+def test_standard_headers_below_a_copyright_line(header, licence, version, mark):
+    for between in ("\n", "\n\n"):
+        text = "\n".join((mark + line).rstrip() for line in f"Copyright (c) 2020 Jane Doe{between}{header}".split("\n"))
+        (found,) = licenses.notices(text)
+        assert found[:2] == (licence, version)
+        assert text[found[2] :].startswith(header[:20])
+    (found,) = licenses.notices(f"A tool. Copyright 2020 Jane Doe\n{header}")
+    assert found[0] == licence
+
+
 def test_languages_on_held_out_texts(spark):
     some = {"en": "the house and the river with that thing", "de": "das haus und der fluss mit dem ding", "fr": "la maison et le fleuve avec cette chose", "es": "la casa y el río con esa cosa año"}
     rng = np.random.default_rng(1)
