@@ -2,9 +2,9 @@
 
 The field tags tokens as the begin or the inside of a secret, or as outside. It sees a
 token's shape, the words beside it and what the whole text is like, and Viterbi decoding
-gives the best tags of a run of tokens. Only tokens that hold a digit or are long can be
-tagged as secret; all others are outside by definition, so the chain falls into short runs
-and decoding stays exact. Scans are narrow column functions.
+gives the best tags of a run of tokens. Runs are the surroundings of tokens that hold a
+digit or are long, and of words that announce a credential; there, short tokens and those of
+letters alone can be secret, too. Scans are narrow column functions.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import re
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +30,18 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "model")
 REDACTED = "[secret]"
 
-_TOKEN = re.compile(r"(?<![\w+/.=~@-])(?:[A-Za-z_+/.=~-]*\d[\w+/.=~@-]*|[\w+/.=~-]{20,})", re.A)
+_TOKEN = re.compile(r"(?<![\w+/.=~@-])[\w+/.=~@-]+", re.A)
+_CANDIDATE = re.compile(r"(?<![\w+/.=~@-])(?:[A-Za-z_+/.=~-]*\d[\w+/.=~@-]*|[\w+/.=~-]{20,})", re.A)
 _LEAST = 8
+_CREDENTIAL = re.compile(r"(?<![A-Za-z])(?:pwd|pass(?:word|wd|phrase|code)?|login|credentials?|secret|token|(?:api|auth|access|private)[ _-]?key)(?![A-Za-z])", re.I | re.A)
+#: The whole token before a place, tokens looked at after one, and signs between neighbours.
+_LAST = re.compile(r"(?<![\w+/.=~@-])[\w+/.=~@-]+(?=[^\w+/.=~@-]{1,4}\Z)", re.A)
+_NEAR, _GAP = 4, 4
 _BEFORE = re.compile(r"([A-Za-z_-]{2,})\W{0,4}$")
 _AFTER = re.compile(r"\W{0,3}([A-Za-z]{2,})")
+_KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s+([^-]+?)\s+-----END")
+#: Words of prose: capitals stand first only.
+_PLAIN = re.compile(r"[^\W\d_]?[^\W\dA-Z_]*[.,;:!?]?")
 _BUCKETS = 1 << 13
 _OUTSIDE, _BEGIN, _INSIDE = range(3)
 
@@ -45,15 +54,34 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _runs(text: str) -> list[list[tuple[int, int]]]:
-    """Tokens that may be secret, in runs with nothing but white space between them."""
+    """Tokens that may be secret: candidates, which hold a digit or are long, and all tokens
+    near a candidate or a credential word. A run has no gap of more than a few signs."""
+    ends = {m.start(): m.end() for m in _CANDIDATE.finditer(text) if m.end() - m.start() >= _LEAST}
+    for start, end in [*ends.items(), *(m.span() for m in _CREDENTIAL.finditer(text))]:
+        before = _LAST.search(text, max(0, start - 24), start)
+        if before:
+            ends.setdefault(*before.span())
+        for m in islice(_TOKEN.finditer(text, end), _NEAR):
+            if m.start() - end > _GAP:
+                break
+            end = ends.setdefault(m.start(), m.end())
     out: list[list[tuple[int, int]]] = []
-    for m in _TOKEN.finditer(text):
-        if m.end() - m.start() >= _LEAST:
-            near = out and m.start() - out[-1][-1][1] <= 4 and not text[out[-1][-1][1] : m.start()].strip()
-            out[-1].append(m.span()) if near else out.append([m.span()])
+    for span in sorted(ends.items()):
+        near = out and span[0] - out[-1][-1][1] <= _GAP
+        out[-1].append(span) if near else out.append([span])
     return out
 
 
+def _tags(run: list[tuple[int, int]], secrets: list[tuple[int, int]]) -> list[int]:
+    """BEGIN for the first token of each secret, INSIDE for its others."""
+    tags, last = [], None
+    for start, end in run:
+        own = next((s for s in secrets if s[0] < end and start < s[1]), None)
+        tags.append(_OUTSIDE if own is None else _INSIDE if own == last else _BEGIN)
+        last = own
+    return tags
+
+
 def _bucket(*feature: object) -> int:
     """The same number in every process, unlike hash()."""
     value = 2166136261
@@ -79,6 +107,8 @@ def _features(text: str, run: list[tuple[int, int]], of_text: list[int]) -> list
                 _bucket("symbols", "".join(sorted(set(token) - set(string.ascii_letters + string.digits)))),
                 _bucket("start", token[:3]),
                 _bucket("before", word),
+                _bucket("before and sign", word, text[max(0, start - 3) : start].strip()[-1:]),
+                _bucket("line", "\n" in text[max(0, start - 2) : start], min(12, len(token) // 4)),
                 _bucket("before and kinds", word, kinds, min(turns, 3)),
                 _bucket("after", after[1].lower()[:12] if after else ""),
                 *of_text,
@@ -113,15 +143,19 @@ class ChainModel:
             tags.append(int(step[tags[-1]]))
         return tags[::-1]
 
-    def spans(self, text: str) -> list[tuple[str, int, int]]:
+    def spans(self, text: str, known: list[tuple[int, int]] = []) -> list[tuple[str, int, int]]:
+        """The secrets in the text, without tokens that the known spans cover in part or whole."""
         runs, out = _runs(text), []
         of_text = _of_text(text, len(runs)) if runs else []
         for run in runs:
+            open_ = False
             for (start, end), tag in zip(run, self.decode(_features(text, run, of_text))):
-                if tag == _INSIDE and out and out[-1][2] >= run[0][0]:
+                secret = tag != _OUTSIDE and not any(a < end and start < b for a, b in known)
+                if secret and open_ and tag == _INSIDE:
                     out[-1] = ("model", out[-1][1], end)
-                elif tag != _OUTSIDE:
+                elif secret:
                     out.append(("model", start, end))
+                open_ = secret
         return out
 
 
@@ -154,54 +188,68 @@ def _fit_chain(runs: list[tuple[list[list[int]], list[int]]], rounds: int = 6, r
     return ChainModel(weights, steps)
 
 
-def _made_up(rng: random.Random) -> tuple[str, bool]:
-    """A token with the words before it, and whether it is a secret; all are made up."""
+def _made_up(rng: random.Random, words: list[str]) -> tuple[str, str, str, bool]:
+    """What stands before a text of one or more tokens, the text, what follows, and whether
+    the text is a secret; all are made up."""
     some = lambda chars, low, high: "".join(rng.choices(chars, k=rng.randint(low, high)))
-    mixed, lower = string.ascii_letters + string.digits, string.ascii_lowercase + string.digits
-    name, number = some(string.ascii_lowercase, 3, 9), some(string.digits, 1, 4)
+    mixed, lower, letters = string.ascii_letters + string.digits, string.ascii_lowercase + string.digits, string.ascii_lowercase
+    name, number = some(letters, 3, 9), some(string.digits, 1, 4)
+    label = rng.choice(["pwd", "pass", "login", "passphrase", "password", "passcode", "credential", "secret"])
+    camel = lambda: "".join(some(letters, 3, 8).title() for _ in range(rng.randint(2, 3)))
+    lines = lambda: "\n".join([*(some(mixed + "+/", 64, 64) for _ in range(rng.randint(1, 4))), some(mixed + "+/", 2, 40) + rng.choice(["", "=", "=="])])
+    kind = rng.choice(["RSA ", "EC ", "OPENSSH ", ""])
+    secret = lambda before, text, after="": (before, text, after, True)
+    harmless = lambda before, text: (before, text, "", False)
     return rng.choice(
         [
-            lambda: (f"{rng.choice(['export GH=', 'using ', 'with token ', ''])}ghp_{some(mixed, 36, 36)}", True),
-            lambda: (f"slack xoxb-{some(string.digits, 10, 12)}-{some(mixed, 20, 26)}", True),
-            lambda: (f"stripe {rng.choice(['sk', 'rk'])}_{rng.choice(['live', 'test'])}_{some(mixed, 24, 34)}", True),
-            lambda: (f"Authorization: Bearer eyJ{some(mixed, 20, 40)}.eyJ{some(mixed, 30, 60)}.{some(mixed + '_-', 30, 43)}", True),
-            lambda: (f"{rng.choice(['client_secret', 'private key', 'auth key', 'access key', 'credential', 'passphrase'])} {rng.choice([': ', '= ', ''])}{some(mixed + '+/', 24, 44)}{some(string.digits, 1, 2)}", True),
-            lambda: (f"{rng.choice(['pwd', 'pass', 'login'])}: {some(mixed, 10, 16)}{some(string.digits, 1, 2)}", True),
-            lambda: (f"{rng.choice(['call', 'tel', 'phone', name])} {some(string.digits, 3, 3)}-{some(string.digits, 4, 7)}", False),
-            lambda: (f"{rng.choice(['card', 'order', 'number', name])} {some(string.digits, 8, 19)}", False),
-            lambda: (f"{name} {number}.{number}.{some(string.digits, 1, 3)}.{some(string.digits, 1, 3)}", False),
-            lambda: (f"on {rng.randint(1900, 2099)}-{rng.randint(10, 12)}-{rng.randint(10, 28)}", False),
-            lambda: (f"{rng.choice(['mail', 'contact', name])} {name}.{number}@{name}{number}.example.com", False),
-            lambda: (f"see https://{name}.example.org/{name}/{number}/{name}-{name}-{number}.html", False),
-            lambda: (f"file {name}_{name}_{number}.{rng.choice(['txt', 'py', 'jpg', 'csv'])}", False),
-            lambda: (f"version {name}-{number}.{number}.{number}-{name}", False),
-            lambda: (f"{name} {some(string.ascii_lowercase, 20, 45)}", False),
-            lambda: (f"{name} {some(string.ascii_lowercase, 6, 12).title()}{number}", False),
-            lambda: (f"id {some(lower, 8, 8)}-{some(lower, 4, 4)}-{some(lower, 4, 4)}", False),
+            lambda: secret(rng.choice(["export GH=", "using ", "with token ", ""]), f"ghp_{some(mixed, 36, 36)}"),
+            lambda: secret("slack ", f"xoxb-{some(string.digits, 10, 12)}-{some(mixed, 20, 26)}"),
+            lambda: secret("stripe ", f"{rng.choice(['sk', 'rk'])}_{rng.choice(['live', 'test'])}_{some(mixed, 24, 34)}"),
+            lambda: secret("Authorization: Bearer ", f"eyJ{some(mixed, 20, 40)}.eyJ{some(mixed, 30, 60)}.{some(mixed + '_-', 30, 43)}"),
+            lambda: secret(f"{rng.choice(['client_secret', 'private key', 'auth key', 'access key', 'credential', 'passphrase'])} {rng.choice([': ', '= ', ''])}", some(mixed + "+/", 24, 44) + some(string.digits, 1, 2)),
+            lambda: secret(f"{label}: ", some(mixed, 10, 16) + some(string.digits, 1, 2)),
+            lambda: secret(f"{label}{rng.choice([': ', ' = '])}", camel()),
+            lambda: secret(f"{label}{rng.choice([': ', ' = '])}", some(string.ascii_letters, 8, 18)),
+            lambda: secret(f"-----BEGIN {kind}PRIVATE KEY-----\n", lines(), f"\n-----END {kind}PRIVATE KEY-----"),
+            lambda: secret(f"-----BEGIN {kind}PRIVATE KEY-----\n", lines(), "\n"),
+            lambda: harmless(f"{rng.choice(['call', 'tel', 'phone', name])} ", f"{some(string.digits, 3, 3)}-{some(string.digits, 4, 7)}"),
+            lambda: harmless(f"{rng.choice(['card', 'order', 'number', name])} ", some(string.digits, 8, 19)),
+            lambda: harmless(f"{name} ", f"{number}.{number}.{some(string.digits, 1, 3)}.{some(string.digits, 1, 3)}"),
+            lambda: harmless("on ", f"{rng.randint(1900, 2099)}-{rng.randint(10, 12)}-{rng.randint(10, 28)}"),
+            lambda: harmless(f"{rng.choice(['mail', 'contact', name])} ", f"{name}.{number}@{name}{number}.example.com"),
+            lambda: harmless("see ", f"https://{name}.example.org/{name}/{number}/{name}-{name}-{number}.html"),
+            lambda: harmless("file ", f"{name}_{name}_{number}.{rng.choice(['txt', 'py', 'jpg', 'csv'])}"),
+            lambda: harmless("version ", f"{name}-{number}.{number}.{number}-{name}"),
+            lambda: harmless(f"{name} ", some(letters, 20, 45)),
+            lambda: harmless(f"{name} ", some(letters, 6, 12).title() + number),
+            lambda: harmless("id ", f"{some(lower, 8, 8)}-{some(lower, 4, 4)}-{some(lower, 4, 4)}"),
+            lambda: harmless(f"{rng.choice(['the', 'your', 'a'])} {label} ", " ".join(rng.choices([*words, "is", "must", "page", "of"], k=3))),
+            lambda: harmless(f"{label}. ", " ".join(rng.choices(words, k=3)).capitalize()),
         ]
     )()
 
 
 def fit(docs: DataFrame, sample: int = 300, text: str = "text", made_up: int = 3000) -> ChainModel:
     """Learn from `sample` texts (those with the lowest hashes, of up to 20,000 characters),
-    whose secrets are what the fixed patterns find, and from made-up secrets and harmless
+    whose secrets are what the fixed patterns find and private keys, and from made-up secrets and harmless
     tokens between words of these texts. An empty table teaches the made-up ones alone."""
     runs, words = [], ["the", "of"]
     for own in sampled_texts(docs, text, sample, 20_000):
-        secret = [s[1:] for s in pattern_spans(own)]
+        secret = [(_ASSIGN.match(own, a).start(2) if kind == "assign" else a, b) for kind, a, b in pattern_spans(own)]
+        secret += [m.span(1) for m in _KEY_BLOCK.finditer(own)]
         found = _runs(own)
         of_text = _of_text(own, len(found))
         for run in found:
-            tags = [_BEGIN if any(a < end and start < b for a, b in secret) else _OUTSIDE for start, end in run]
-            runs.append((_features(own, run, of_text), tags))
-        words += own.split()[:50]
+            runs.append((_features(own, run, of_text), _tags(run, secret)))
+        words += [w for w in own.split()[:50] if _PLAIN.fullmatch(w)]
     rng = random.Random(7)
     for _ in range(made_up):
-        token, secret = _made_up(rng)
-        line = " ".join([*rng.choices(words, k=4), token, *rng.choices(words, k=4)])
-        at, found = line.find(token), _runs(line)
+        before, own, after, secret = _made_up(rng, words)
+        before = " ".join([*rng.choices(words, k=4), before])
+        line = " ".join([before + own + after, *rng.choices(words, k=4)])
+        found = _runs(line)
         for run in found:
-            tags = [_BEGIN if secret and at <= start < at + len(token) else _OUTSIDE for start, _ in run]
+            tags = _tags(run, [(len(before), len(before) + len(own))] if secret else [])
             runs.append((_features(line, run, _of_text(line, len(found))), tags))
     return _fit_chain(runs)
 
@@ -211,8 +259,7 @@ def all_spans(text: str | None, model: ChainModel) -> list[tuple[str, int, int]]
     if not text:
         return []
     found = pattern_spans(text)
-    more = [s for s in model.spans(text) if not any(a < s[2] and s[1] < b for _, a, b in found)]
-    return sorted(found + more, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
+    return sorted(found + model.spans(text, [s[1:] for s in found]), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
 def scanner(model: ChainModel) -> Callable[[Column], Column]:

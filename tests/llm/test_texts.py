@@ -70,6 +70,21 @@ def test_patterns_find_secrets_and_prose_has_none(spark):
     assert [clean[k] for k in range(2, 6)] == texts[2:]
 
 
+def test_secrets_of_letters_and_of_several_lines(spark):
+    # The key and the passwords are made up for the test.
+    rng = np.random.default_rng(3)
+    some = lambda n: "".join(rng.choice(list("abcdefghijkABCDEFGHIJK0123456789+/"), n))
+    lines = [some(64), some(64), some(64), "Qk9="]
+    key = "-----BEGIN RSA PRIVATE KEY-----\n" + "\n".join(lines) + "\n-----END RSA PRIVATE KEY-----\n"
+    prose = ["Your password must be changed after the first login to the page.", "The secret of good bread is time. Pass the salt, please."]
+    docs = _texts(spark, ["we log in with pwd: CorrectHorse and go on", f"The key:\n{key}is old.", *prose])
+    model = secret_scan.fit(docs)
+    clean = {r.doc_id: r.text for r in secret_scan.redacted(docs, model).collect()}
+    assert clean[0] == "we log in with pwd: [secret] and go on"
+    assert clean[1] == f"The key:\n{key}is old.".replace("\n".join(lines), "[secret]")
+    assert [clean[2], clean[3]] == prose
+
+
 def test_notices_are_matched_as_sequences():
     text = "Intro.\nPermission is hereby granted, free of charge, to any person obtaining\na copy of this software. The above copyright notice and this permission notice shall be included in all copies of it."
     assert [n[0] for n in licenses.notices(text)] == ["MIT"]
