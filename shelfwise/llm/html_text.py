@@ -26,9 +26,12 @@ PATH_BITS, WORD_BITS = 8, 6
 _PATHS, _WORDS, _SHAPES = 1 << PATH_BITS, 1 << WORD_BITS, 5
 INPUTS, HIDDEN = _PATHS + _WORDS + _SHAPES, 12
 
-_SKIPPED = "script|style|noscript|template|title|textarea|select|button|svg|iframe|object"
+#: Comments, and elements whose text is raw: without a closing tag it runs to the page's end.
+_RAW = r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|iframe|noembed|noframes|xmp)(?=[\s/>])[^>]*+>.*?(?:</\1(?=[\s/>])[^>]*+>|\Z)"
+#: Other elements without article text. They are left out only where they are closed.
+_HIDDEN = re.compile(rf"{_RAW}|<(/?)(noscript|template|select|button|svg|object)(?=[\s/>])[^>]*+>", re.S | re.I | re.A)
 _MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({_SKIPPED})\b[^>]*+>.*?(?:</\1\s*+>|\Z)|<(/?)([a-z][a-z0-9:-]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-z][a-z0-9:-]*+)([^>]*+)>|<[!?][^>]*+>""",
+    rf"""{_RAW}|<(/?)([a-z][a-z0-9:-]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-z][a-z0-9:-]*+)([^>]*+)>|<[!?][^>]*+>""",
     re.S | re.I | re.A,
 )
 _BLOCKS = frozenset(
@@ -51,6 +54,27 @@ class Block:
     linked: float
 
 
+def _visible(page: str) -> str:
+    """The page without its closed hidden elements. A self-closing svg is empty."""
+    opened: dict[str, list[int]] = {}
+    hidden: list[tuple[int, int]] = []
+    for m in _HIDDEN.finditer(page):
+        if not m[3]:
+            continue
+        starts = opened.setdefault(m[3].lower(), [])
+        if not m[2]:
+            if not (m[3].lower() == "svg" and m[0].endswith("/>")):
+                starts.append(m.start())
+        elif starts:
+            hidden.append((starts.pop(), m.end()))
+    out, at = [], 0
+    for start, end in sorted(hidden):
+        if end > at:
+            out.append(page[at : max(at, start)])
+            at = end
+    return "".join([*out, page[at:]])
+
+
 def blocks(page: str | None) -> list[Block]:
     """The text blocks of a page in order, character references decoded. Scripts, styles,
     comments and form controls have no text; unclosed and stray tags are tolerated."""
@@ -73,7 +97,7 @@ def blocks(page: str | None) -> list[Block]:
         parts.append(piece)
         linked += len(piece) if links else 0
 
-    page = page or ""
+    page = _visible(page or "")
     for m in _MARKUP.finditer(page):
         if m.start() > at:
             add(page[at : m.start()])

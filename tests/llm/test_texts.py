@@ -155,6 +155,13 @@ def test_languages_on_held_out_texts(spark):
     assert all(0 <= r.x.score <= 1 for r in found)
 
 
+def test_text_after_empty_and_unclosed_elements_stays():
+    texts = lambda page: [b.text for b in html_text.blocks(page)]
+    assert texts("<p>one<svg width='1'/><p>two<svg-icon></svg-icon><p>three<svg><text>no</text></svg>") == ["one", "two", "three"]
+    assert texts("<button>Go<p>one<button>no</button><p>two") == ["Go", "one", "two"]
+    assert texts("<p>one<script>no <p>no") == ["one"]
+
+
 def test_article_text_of_a_page(spark):
     page = "<html><body><nav><a href='/'>Home</a></nav><div class='cookie-notice'>We use cookies.</div><article><h1>Title &amp; more</h1><p>First  line<br>goes on.<p>Second paragraph of the text.</article><section class='comments'><p>Nice post!</p></section><script>x='</p>'</script><footer>Imprint</footer>"
     pages = spark.createDataFrame([(k, page) for k in range(3)] + [(3, None), (4, "")], "page_id long, html string")
