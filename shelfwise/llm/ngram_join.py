@@ -147,20 +147,22 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return rows.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
 
 
-def _among(rows: DataFrame, ids: DataFrame, doc_id: str, how: str) -> DataFrame:
-    """rows whose id is in ids (left_semi) or isn't (left_anti), without moving them if ids are few."""
+def _without(rows: DataFrame, ids: DataFrame, doc_id: str) -> DataFrame:
+    """rows whose id isn't in ids, without moving them if ids are few."""
     ids = ids.select(F.col("doc_id").alias(doc_id)).checkpoint()
-    return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, doc_id, how)
+    return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, doc_id, "left_anti")
 
 
 def first_of_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = WIDTH) -> DataFrame:
     """One row of docs for each group of similar texts: that with the smallest id.
 
-    Rows without words stay, as do rows with a null id. Of rows that share an id one stays.
+    Rows without words stay, as do rows with a null id. Where ids repeat, each row counts as
+    a document of its own, so that no text goes that isn't like one that stays.
     """
+    if not docs.where(F.col(doc_id).isNotNull()).groupBy(doc_id).count().where("count > 1").isEmpty():
+        order = docs.orderBy(doc_id, F.xxhash64(text))
+        own = F.when(F.col(doc_id).isNotNull(), F.monotonically_increasing_id())
+        rows = storage.staged(order.withColumn("_row", own), "numbered-texts")
+        return first_of_groups(rows, "_row", text, width).drop("_row")
     groups = similar_groups(docs, doc_id, text, width).select("doc_id", "component_id").checkpoint()
-    rows = _among(docs, groups.where("doc_id <> component_id").distinct(), doc_id, "left_anti")
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return rows
-    return _among(rows, repeated, doc_id, "left_anti").unionByName(_among(rows, repeated, doc_id, "left_semi").dropDuplicates([doc_id]))
+    return _without(docs, groups.where("doc_id <> component_id"), doc_id)

@@ -40,6 +40,13 @@ def test_groups_equal_brute_force(spark):
     assert {r.doc_id for r in ngram_join.first_of_groups(docs).collect()} == set(group)
 
 
+def test_texts_under_a_repeated_id_stay_unless_a_like_one_does(spark):
+    x, y, z = (" ".join(f"{c}{k}" for k in range(20)) for c in "xyz")
+    docs = spark.createDataFrame([(7, x), (7, y), (5, x), (7, z), (8, z), (8, z), (None, x), (9, None)], DOCS)
+    got = [tuple(r) for r in ngram_join.first_of_groups(docs).collect()]
+    assert sorted(got, key=str) == sorted([(5, x), (7, y), (7, z), (None, x), (9, None)], key=str)
+
+
 def test_shards_are_contiguous_and_even(spark):
     sizes = [(k % 90, 16 + (k * 37) % 101) for k in range(100)]
     rows = sharding.balanced_shards(spark.createDataFrame(sizes, "doc_id long, size long"), ["doc_id"], 7).collect()
