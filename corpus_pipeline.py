@@ -15,9 +15,9 @@ from shelfwise.sources import storage
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told: null texts and texts without a letter go."""
-    identify = language_id.identifier(language_id.fit(docs))
-    return docs.where(identify(F.col("text"))["lang"] != language_id.UNDETERMINED)
+    """Documents in one of the languages that the labelled ones have: null texts, texts
+    without a letter and those that fit none of the languages go."""
+    return docs.where(language_id.recognised(language_id.fit(docs))(F.col("text")))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,6 +32,10 @@ FAMILIES = {
 }
 _FAMILY = {code: name for name, codes in FAMILIES.items() for code in codes}
 
+#: A text of SHORT characters or more is in none of the languages if its score is not this
+#: much above that of a text which tells nothing, as with most foreign scripts.
+LEAST_GAIN, SHORT = 0.05, 20
+
 FEATURES = 4096
 _SCALE = 60.0
 #: Letters as lower case (also Latin-1 letters after byte 0xC3); other ASCII as a space.
@@ -176,3 +180,17 @@ def identifier(model: LanguageModel | None) -> Callable[[Column], Column]:
     if model is None:
         return lambda text: unknown
     return lambda text: F.when(F.coalesce(text, F.lit("")).rlike(r"\p{L}"), predict(text)).otherwise(unknown)
+
+
+def recognised(model: LanguageModel | None) -> Callable[[Column], Column]:
+    """A column function: whether a text is in a language that the model knows.
+
+    Texts without a letter, also null, are not. Short texts tell too little to be turned
+    down by their score. Without a model, or with one of a single language, every text with a
+    letter counts.
+    """
+    if model is None or not len(model.weights):
+        return lambda text: F.coalesce(text, F.lit("")).rlike(r"\p{L}")
+    identify = identifier(model)
+    nothing = float(model.predict(np.zeros(0, dtype=np.uint8), np.zeros(2, dtype=np.int64))[1][0])
+    return lambda text: identify(text)["score"] > F.when(F.length(text) < SHORT, 0.0).otherwise(nothing + LEAST_GAIN)

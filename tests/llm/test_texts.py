@@ -155,6 +155,19 @@ def test_languages_on_held_out_texts(spark):
     assert all(0 <= r.x.score <= 1 for r in found)
 
 
+def test_texts_in_no_known_language_are_not_recognised(spark):
+    some = {"en": "the house and the river with that thing", "de": "das haus und der fluss mit dem ding", "fr": "la maison et le fleuve avec cette chose"}
+    rng = np.random.default_rng(2)
+    make = lambda lang: " ".join(rng.choice(some[lang].split(), 12))
+    rows = [(k, make(lang), lang) for k, lang in enumerate(list(some) * 30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    tests = [*map(make, some), "A.", "азохьгксшяжнфывйрчюе " * 4, "123 !?", None]
+    of = lambda model: [r.x for r in _texts(spark, tests).select("doc_id", language_id.recognised(model)(F.col("text")).alias("x")).orderBy("doc_id").collect()]
+    assert [bool(x) for x in of(language_id.fit(docs))] == [True] * 4 + [False] * 3
+    unlabelled = language_id.fit(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert of(unlabelled) == [True] * 5 + [False] * 2
+
+
 def test_text_after_empty_and_unclosed_elements_stays():
     texts = lambda page: [b.text for b in html_text.blocks(page)]
     assert texts("<p>one<svg width='1'/><p>two<svg-icon></svg-icon><p>three<svg><text>no</text></svg>") == ["one", "two", "three"]
