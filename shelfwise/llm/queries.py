@@ -8,11 +8,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import decontaminate, html_text, language_id, licenses, nearest, ngram_join, secret_scan, sentencepieces, sharding, suffix_tree
+from shelfwise.llm import decontaminate, html_text, language_id, licenses, nearest, ngram_join, resampling, secret_scan, sentencepieces, sharding, suffix_tree, url_filter
 from shelfwise.sources import storage
 
 SHARDS = 40
 PIECE_MODEL = "piece_bpe_32k.model"
+#: Verdicts for URLs of a host and its subdomains whose path starts like this.
+URL_RULES = [
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("block", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+]
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -110,3 +118,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read(spark, data_dir, "pages")
     found = pages.select("page_id", "url", html_text.extractor(html_text.fit(pages))(F.col("html")).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each web page by its URL: by fixed rules, else by its path template."""
+    return url_filter.judged(read(spark, data_dir, "pages"), URL_RULES)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the quarter drawn by it."""
+    return resampling.resampled(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
