@@ -66,14 +66,3 @@ def weekly_dates(start: Column, end: Column) -> Column:
     return F.when(
         start <= end, F.sequence(start, end, F.expr("INTERVAL 7 DAYS"))
     ).otherwise(F.array().cast("array<date>"))
-
-
-# Date layouts a lenient reader accepts, tried in this order after trimming white
-# space and dropping a trailing time of day.
-LENIENT_FORMATS = ["yyyy-MM-dd", "yyyy/MM/dd", "dd-MM-yyyy", "MM/dd/yyyy"]
-
-
-def lenient_date(text: Column | str) -> Column:
-    """Parse date text the forgiving way: several layouts, edge spaces, a time part."""
-    t = F.regexp_replace(F.trim(_col(text)), r"[T ][0-9]{1,2}:.*$", "")
-    return F.coalesce(*[F.try_to_date(t, f) for f in LENIENT_FORMATS])

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.numeric import nan_to_null
 from shelfwise.functions.text import fold_name
 
 REPORT_INPUT_COLUMNS = ["product_id", "seller_name", "buy_box_percent", "period"]
@@ -121,3 +122,27 @@ def seller_product_reach(bb: DataFrame, lg_k: int = 14) -> DataFrame:
             .alias("products_estimate")
         )
     )
+
+
+def takeovers(bb: DataFrame) -> DataFrame:
+    """Weeks in which another seller leads a product's buy box than in the last week before
+    that has a leader, however long ago, per marketplace and reporting range.
+
+    The leader has the greatest share of a single row; on a tie the first folded name in
+    code point order. Rows without a product, seller or share take no part. After the
+    aggregation a series has one row per week, which bounds the window.
+    """
+    series = ["product_id", "marketplace", "reporting_range"]
+    share = nan_to_null(F.col("buy_box_percent"))
+    known = bb.where(F.col("product_id").isNotNull() & F.col("seller_name").isNotNull() & share.isNotNull())
+    best = F.min(F.struct((-F.col("buy_box_percent")).alias("share"), fold_name("seller_name").alias("seller")))
+    leaders = known.groupBy(*series, "period").agg(best.alias("best")).select(
+        *series, "period", F.col("best.seller").alias("seller_name"), (-F.col("best.share")).alias("buy_box_percent")
+    )
+    by_week = Window.partitionBy(*series).orderBy("period")
+    before = leaders.select(
+        "*",
+        F.lag("period").over(by_week).alias("previous_period"),
+        F.lag("seller_name").over(by_week).alias("previous_seller"),
+    )
+    return before.where(F.col("seller_name") != F.col("previous_seller"))

@@ -262,22 +262,29 @@ def forecast_horizons(series: DataFrame, run_date: dt.date, min_horizon: int = 1
     )
 
 
-def moving_average_forecast(
+def forecast_steps(
     tails: DataFrame, run_date: dt.date, *, window: int = 26, min_horizon: int = 12
 ) -> DataFrame:
-    """Forecast rows for every product: one per step, dated on the following Sundays."""
+    """Forecast rows for every product: one per step, with how many weeks ahead it lies,
+    dated on the following Sundays."""
     h = horizon(F.col("grid_end"), run_date, min_horizon)
     steps = tails.select(
         "product_id", "grid_end", F.posexplode(recursive_mean(F.col("tail"), h, window)).alias("i", "f")
     )
+    ahead = F.col("i") + 1
     return steps.select(
-        "product_id",
-        F.date_add(F.col("grid_end"), (F.col("i") + 1) * 7).alias("period"),
-        F.col("f").alias("sales"),
-        F.col("f").alias("moving_average"),
+        "product_id", ahead.alias("weeks_ahead"), F.date_add(F.col("grid_end"), ahead * 7).alias("period"), "f"
     )
 
 
+def moving_average_forecast(
+    tails: DataFrame, run_date: dt.date, *, window: int = 26, min_horizon: int = 12
+) -> DataFrame:
+    """Forecast rows for every product, in the columns of the extended series."""
+    steps = forecast_steps(tails, run_date, window=window, min_horizon=min_horizon)
+    return steps.select("product_id", "period", F.col("f").alias("sales"), F.col("f").alias("moving_average"))
+
+
 def extended_series(series: DataFrame, forecast: DataFrame) -> DataFrame:
     """Filled history (``moving_average`` null) followed by the forecast, ordered."""
     history = interpolate_gaps(series).withColumn("moving_average", F.lit(None).cast("double"))

@@ -9,6 +9,8 @@ wherever the files' statistics allow it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -246,3 +248,41 @@ def non_sunday_rows(latest: DataFrame) -> DataFrame:
             "sets_bound"
         ),
     )
+
+
+def version_history(typed: DataFrame) -> DataFrame:
+    """All export versions as one change history: a row for each distinct (product_id,
+    period, sales) and unbroken run of successive versions that hold it.
+
+    ``first_version`` and ``last_version`` bound the run. A value that leaves and returns
+    has two rows; two values of one product week are separate, and exact repeats within a
+    version count once. Null keys and values are kept. Each fact is shuffled once, with the
+    list of its versions, of which there is one a week.
+    """
+    versions = typed.select(F.sort_array(F.collect_set("snapshot_week"))).scalar()
+    numbered = typed.withColumn("number", F.array_position(versions, F.col("snapshot_week")))
+    facts = numbered.groupBy("product_id", "period", "sales").agg(
+        F.sort_array(F.collect_set("number")).alias("held")
+    )
+
+    def bounds(step: int) -> F.Column:
+        """Held versions whose neighbour on that side isn't held."""
+        neighbour = lambda v, i: F.get("held", i.cast("int") + step)
+        return F.filter("held", lambda v, i: ~neighbour(v, i).eqNullSafe(v + step))
+
+    runs = F.arrays_zip(bounds(-1).alias("first"), bounds(1).alias("last"))
+    rows = facts.select("product_id", "period", "sales", F.explode(runs).alias("run"))
+    at = lambda side: F.element_at(versions, F.col(f"run.{side}").cast("int"))
+    return rows.select(
+        "product_id",
+        "period",
+        "sales",
+        at("first").alias("first_version"),
+        at("last").alias("last_version"),
+    )
+
+
+def restored_version(history: DataFrame, version: dt.date) -> DataFrame:
+    """The distinct rows of one export version, typed like the export's, from the history."""
+    held = (F.col("first_version") <= F.lit(version)) & (F.col("last_version") >= F.lit(version))
+    return history.where(held).select("product_id", F.lit(version).alias("snapshot_week"), "period", "sales")

@@ -3,13 +3,14 @@
 Differences from :func:`shelfwise.plans.weekly.lost_sales_report`, all on purpose:
 
 - dates: the run date and the forecast horizon come from the clock (``today``);
-- keys: a null buy-box product becomes the text 'None', as a text cast in pandas
-  wrote it, so it is kept, matches nothing and is imputed under that key;
+- keys: a null buy-box product becomes the text 'nan', as a text cast in pandas wrote
+  it, and matches a product of that name;
 - gap filling runs once down all products stacked in key order, so gaps at a
   product's edges borrow from neighbouring products (``operators.stacked``), and the
-  forecast starts from those values;
-- dates in the sales export are read leniently (several layouts, edge spaces and a
-  time of day are accepted) instead of being set aside.
+  forecast starts from those values.
+
+Sales dates count only if they are exactly yyyy-MM-dd. The original job stopped at any
+other text; here such rows give no values.
 """
 
 from __future__ import annotations
@@ -19,21 +20,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.dates import lenient_date
-from shelfwise.functions.numeric import nan_to_null
 from shelfwise.operators import buybox, report, series, snapshots, stacked
 from shelfwise.sources import storage
 
-TEXT_NULL_KEY = "None"
-
-
-def lenient_sales(raw_sales: DataFrame) -> DataFrame:
-    return raw_sales.select(
-        F.col("product_id").cast("string").alias("product_id"),
-        lenient_date("snapshot_week").alias("snapshot_week"),
-        lenient_date("period").alias("period"),
-        nan_to_null(F.col("sales").cast("double")).alias("sales"),
-    ).where(F.col("snapshot_week").isNotNull())
+TEXT_NULL_KEY = "nan"
 
 
 def reference_faithful_report(
@@ -49,8 +39,7 @@ def reference_faithful_report(
     min_history_weeks: int = 26,
 ) -> DataFrame:
     today = today or dt.date.today()
-    typed = lenient_sales(raw_sales)
-    latest = typed.where(F.col("snapshot_week") == typed.select(F.max("snapshot_week")).scalar())
+    latest = snapshots.latest_snapshot(raw_sales)
     grid = series.weekly_series(latest, window=window)
     filled = stacked.stacked_fill(grid)
     stacked_grid = grid.select("product_id", "period", "grid_end", "in_tail").join(

@@ -18,12 +18,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.dates import sundays_between, weeks_between
+from shelfwise.functions.dates import sundays_between
 from shelfwise.operators import buybox, report, series, snapshots, stacked, store
 from shelfwise.operators.requests import validate_requests
 from shelfwise.params import ReportParams
 from shelfwise.plans import faithful, runs, weekly
-from shelfwise.sources import readers, report_table, storage
+from shelfwise.sources import readers, report_table, schemas, storage
 from shelfwise.streaming import ingest
 
 CURRENT = ReportParams(
@@ -233,6 +233,12 @@ def products_dropped_from_latest(spark: SparkSession, data_dir: str) -> DataFram
     return snapshots.products_dropped_from_latest(snapshots.typed_sales(_sales(spark, data_dir)))
 
 
+def sales_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All export versions as one change history, written as a table; any version can be
+    restored from it, to reproduce an earlier report."""
+    return storage.staged(snapshots.version_history(snapshots.typed_sales(_sales(spark, data_dir))), "sales-history")
+
+
 def _backtest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts made from an older export next to the values the newest one reported.
 
@@ -252,16 +258,13 @@ def _backtest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     clean = version.join(conflicting, "product_id", "left_anti")
     tails = series.forecast_tails(series.weekly_series(clean, window=CURRENT.window), CURRENT.window)
-    predicted = series.moving_average_forecast(
+    predicted = series.forecast_steps(
         tails, BACKTEST_RUN_DATE, window=CURRENT.window, min_horizon=CURRENT.min_horizon
-    ).join(tails.select("product_id", "grid_end"), "product_id")
+    )
     actual = series.weekly_grid(_full_series(spark, data_dir)).where(F.col("sales").isNotNull())
-    return predicted.where(F.col("sales").isNotNull()).select(
-        "product_id",
-        "period",
-        weeks_between(F.col("period"), F.col("grid_end")).alias("weeks_ahead"),
-        F.col("sales").alias("f"),
-    ).join(actual.select("product_id", "period", F.col("sales").alias("a")), ["product_id", "period"])
+    return predicted.where(F.col("f").isNotNull()).join(
+        actual.select("product_id", "period", F.col("sales").alias("a")), ["product_id", "period"]
+    )
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,6 +308,11 @@ def buy_box_share_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return buybox.share_totals(_bb(spark, data_dir))
 
 
+def buy_box_takeovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which a product's buy box passed to another leading seller, and from whom."""
+    return buybox.takeovers(_bb(spark, data_dir))
+
+
 def share_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buy-box groups whose shares miss 100 by more than 5 points or hold a null share."""
     return buybox.share_outliers(_bb(spark, data_dir), tolerance=5.0)
@@ -390,8 +398,8 @@ def multi_week_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reference_faithful_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report with the original job's quirks: clock dates, text keys, stacked
-    gap filling and lenient date parsing (for comparing against old results)."""
+    """The report with the original job's quirks: clock dates, text keys and stacked gap
+    filling (for comparing against old results)."""
     return faithful.reference_faithful_report(
         _sales(spark, data_dir),
         _bb(spark, data_dir),
@@ -594,6 +602,22 @@ def weekly_lost_sales_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_table.read_report_table(spark, path)
 
 
+def all_markets_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly job for all markets; the stored report of several markets after it. Rows
+    stored so far were all of the main market."""
+    path = storage.new_folder(spark, "all-markets-run") + "/report_store"
+    weekly.import_single_market(spark, _store(spark, data_dir), path, CURRENT.marketplace, CURRENT.reporting_range)
+    weekly.all_markets_run(spark, _sales(spark, data_dir), _bb(spark, data_dir), path, CURRENT)
+    return report_table.read_report_table(spark, path, schemas.MARKET_REPORT)
+
+
+def late_arrival_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table after bringing it up to date with late buy-box rows."""
+    path = _copy_store(spark, data_dir, "late-arrivals")
+    runs.refresh_late_arrivals(spark, _sales(spark, data_dir), _bb(spark, data_dir), path, CURRENT)
+    return report_table.read_report_table(spark, path)
+
+
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each received request checked, with its tenant, week and status."""
     return validate_requests(readers.read_requests(spark, data_dir))

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.requests import OK, validate_requests
 from shelfwise.params import ReportParams
-from shelfwise.plans.weekly import product_weeks, report_from_product_weeks
-from shelfwise.sources import report_table
+from shelfwise.plans.weekly import product_weeks, report_for_weeks, report_from_product_weeks
+from shelfwise.sources import report_table, storage
 from shelfwise.sources.progress import Progress
 
 
@@ -75,13 +75,15 @@ def backfill_weeks(
     return completed
 
 
-def request_queue(requests: DataFrame) -> list[tuple[int, dt.date]]:
-    """Valid requests in arrival order as (request_id, week).
+def request_queue(requests: DataFrame, done: DataFrame | None = None) -> list[tuple[int, dt.date]]:
+    """Valid requests that aren't done yet, in arrival order as (request_id, week).
 
-    The request log is a control table of a few rows per week, so it is read to the
-    driver to schedule the runs; refused requests never enter the queue.
+    ``done`` holds finished request ids as text in ``unit``. Only what is pending reaches
+    the driver, which schedules it; refused requests never enter the queue.
     """
     ok = validate_requests(requests).where(F.col("status") == OK)
+    if done is not None:
+        ok = ok.join(done, F.col("request_id").cast("string") == done["unit"], "left_anti")
     rows = ok.orderBy("received_at", "request_id").select("request_id", "start_date").collect()
     return [(r.request_id, r.start_date) for r in rows]
 
@@ -106,8 +108,7 @@ def run_requests(
     Returns the request ids completed by this call.
     """
     progress = Progress(spark, progress_path)
-    done = progress.completed()
-    pending = [(rid, week) for rid, week in request_queue(requests) if str(rid) not in done]
+    pending = request_queue(requests, progress.units())
     completed: list[int] = []
     if not pending:
         return completed
@@ -121,3 +122,49 @@ def run_requests(
         progress.record([str(rid) for rid, _ in step])
         completed.extend(rid for rid, _ in step)
     return completed
+
+
+def stale_products(stored: DataFrame, bb: DataFrame, params: ReportParams) -> DataFrame:
+    """(period, product_id) of stored weeks whose buy-box rows are newer than their report.
+
+    A product of a stored week is stale if the report has no row for it, or if one of its
+    buy-box rows was loaded on a later day (UTC) than its last run. Null products count as
+    one product.
+    """
+    keys = ["period", "product_id"]
+    runs = stored.groupBy(*keys).agg(F.max("report_run_date").alias("last_run"))
+    weeks = stored.select("period").distinct()
+    loaded = F.date_format(F.to_utc_timestamp("loaded_at", F.current_timezone()), "yyyy-MM-dd")
+    market = (F.col("marketplace") == params.marketplace) & (F.col("reporting_range") == params.reporting_range)
+    arrived = (
+        bb.where(market)
+        .groupBy("period", "product_id")
+        .agg(F.max("loaded_at").alias("loaded_at"))
+        .select(F.date_format("period", "yyyy-MM-dd").alias("period"), "product_id", loaded.alias("last_loaded"))
+        .join(F.broadcast(weeks), "period", "left_semi")
+    )
+    same = [arrived[k].eqNullSafe(runs[k]) for k in keys]
+    reported = runs["last_run"].isNotNull() & (arrived["last_loaded"] <= runs["last_run"])
+    return arrived.join(runs, [*same, reported], "left_anti").select(*keys)
+
+
+def refresh_late_arrivals(
+    spark: SparkSession, raw_sales: DataFrame, bb: DataFrame, table_path: str, params: ReportParams
+) -> list[dt.date]:
+    """Bring the stored report up to date with buy-box rows that arrived after its runs.
+
+    Only weeks with stale products are reported again, each over all its buy-box rows, so
+    that imputation means are those of a full run. Of these reports only the rows of stale
+    products replace stored ones, in one commit. Returns the weeks touched; with nothing
+    stale, and so on a second run, the table stays as it is.
+    """
+    stored = report_table.read_report_table(spark, table_path)
+    with storage.briefly_staged(stale_products(stored, bb, params), "stale-products") as stale:
+        # One row per stored week.
+        weeks = sorted(dt.date.fromisoformat(r[0]) for r in stale.select("period").distinct().collect())
+        if not weeks:
+            return []
+        batch = report_for_weeks(raw_sales, bb, weeks, params)
+        same = [batch[k].eqNullSafe(stale[k]) for k in ("period", "product_id")]
+        report_table.replace_report_keys(spark, batch.join(stale, same, "left_semi"), table_path, per_week=True)
+        return weeks

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import buybox, report, series, snapshots
 from shelfwise.params import ReportParams
-from shelfwise.sources import report_table, storage
+from shelfwise.sources import report_table, schemas, storage
 
 
 def product_weeks(raw_sales: DataFrame, weeks: Sequence[dt.date], params: ReportParams) -> DataFrame:
@@ -136,3 +136,23 @@ def weekly_run(
         snapshots.quarantined_sales(raw_sales).write.mode("overwrite").parquet(quarantine_path)
     batch = lost_sales_report(raw_sales, bb, params)
     return report_table.replace_report_keys(spark, batch, table_path)
+
+
+def import_single_market(
+    spark: SparkSession, stored: DataFrame, table_path: str, marketplace: str, reporting_range: str
+) -> None:
+    """A new stored report for several markets at ``table_path``, with all rows of a report
+    that so far covered this market alone."""
+    rows = stored.withColumns({"marketplace": F.lit(marketplace), "reporting_range": F.lit(reporting_range)})
+    report_table.import_report_export(spark, rows, table_path, schemas.MARKET_REPORT)
+
+
+def all_markets_run(
+    spark: SparkSession, raw_sales: DataFrame, bb: DataFrame, table_path: str, params: ReportParams
+) -> int:
+    """The weekly job for every marketplace and reporting range with buy-box rows that week.
+
+    All are reported at once and merged in one commit into a stored report for several
+    markets, in which no market's batch removes another's rows. Returns the weeks rewritten.
+    """
+    return report_table.replace_market_keys(spark, all_markets_report(raw_sales, bb, params), table_path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from shelfwise.sources import storage
@@ -27,12 +27,15 @@ class Progress:
         self.spark = spark
         self.path = path
 
-    def completed(self) -> set[str]:
+    def units(self) -> DataFrame:
+        """The completed units, in column ``unit``."""
         if not storage.path_exists(self.spark, self.path):
-            return set()
-        # One row per completed unit: bounded by the job's own list of units.
-        rows = self.spark.read.schema(PROGRESS).parquet(self.path).select("unit").collect()
-        return {r[0] for r in rows}
+            return self.spark.createDataFrame([], PROGRESS).select("unit")
+        return self.spark.read.schema(PROGRESS).parquet(self.path).select("unit")
+
+    def completed(self) -> set[str]:
+        """The same on the driver, for jobs whose own list of units is there too."""
+        return {r[0] for r in self.units().collect()}
 
     def record(self, units: list[str]) -> None:
         if not units:

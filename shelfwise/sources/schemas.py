@@ -64,6 +64,12 @@ REPORT = StructType(
 )
 REPORT_COLUMNS = [f.name for f in REPORT.fields]
 
+# The report of several markets: the same columns after those of the market.
+MARKET_REPORT = StructType(
+    [StructField("marketplace", StringType()), StructField("reporting_range", StringType())]
+    + REPORT.fields
+)
+
 # Requests to run the report, as received.
 REPORT_REQUESTS = StructType(
     [

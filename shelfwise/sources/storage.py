@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,10 +48,46 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created itself (staging areas only)."""
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies in a folder, sorted; none if it is absent."""
+    fs, jpath = _fs_and_path(spark, folder)
+    return sorted(f.getPath().getName() for f in fs.listStatus(jpath)) if fs.exists(jpath) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file, such as a table's list of folders."""
     fs, jpath = _fs_and_path(spark, path)
-    if fs.exists(jpath):
+    stream = fs.open(jpath)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears whole, by a rename, and replaces no other."""
+    folder, name = path.rsplit("/", 1)
+    fs, draft = _fs_and_path(spark, f"{folder}/.{name}-{uuid.uuid4().hex[:12]}")
+    _, target = _fs_and_path(spark, path)
+    stream = fs.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise FileExistsError(f"another writer was first: {path}")
+
+
+@contextmanager
+def briefly_staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` written once and read back, for the length of a ``with`` block. The folder is
+    removed at its end, so nothing lazy may leave the block."""
+    folder = new_folder(df.sparkSession, name)
+    try:
+        df.write.parquet(folder)
+        yield df.sparkSession.read.schema(df.schema).parquet(folder)
+    finally:
+        fs, jpath = _fs_and_path(df.sparkSession, folder)
         fs.delete(jpath, True)
 
 

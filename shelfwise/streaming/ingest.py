@@ -6,10 +6,12 @@ the stream's checkpoint folder, and every write is idempotent per micro-batch, s
 restart neither loses nor doubles rows.
 
 - Sales: each micro-batch is split into typed rows and quarantined rows, written to
-  a per-batch folder of each table; a replayed batch overwrites its own folder.
+  a per-batch folder of each table; a replayed batch overwrites its own folder. Typed
+  rows are partitioned by export version, of which a report reads the newest only.
 - Buy box: rows are appended as they are, through the Parquet file sink, whose
-  commit log makes the output exactly-once. Late rows are ordinary rows: there is
-  no watermark and nothing is dropped for lateness.
+  commit log makes the output exactly-once, partitioned by week, so that a week's
+  report reads that week's folder. Late rows are ordinary rows: there is no watermark
+  and nothing is dropped for lateness.
 - Week counts: each micro-batch contributes partial counts and its distinct
   products per (week, marketplace, range); the running totals are the merge of all
   partials, so late rows update their week's totals and the stream keeps no growing
@@ -72,7 +74,7 @@ def ingest_sales(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            snapshots.typed_sales(batch).write.mode("overwrite").parquet(
+            snapshots.typed_sales(batch).write.mode("overwrite").partitionBy("snapshot_week").parquet(
                 _batch_folder(typed_table, batch_id)
             )
             snapshots.quarantined_sales(batch).write.mode("overwrite").parquet(
@@ -110,6 +112,7 @@ def ingest_buy_box(
     stream = _source(spark, landing_dir, pattern, schemas.BUY_BOX, files_per_batch)
     writer = (
         stream.writeStream.format("parquet")
+        .partitionBy("period")
         .option("path", table)
         .option("checkpointLocation", checkpoint)
     )
@@ -118,7 +121,7 @@ def ingest_buy_box(
 
 def read_buy_box_table(spark: SparkSession, table: str) -> DataFrame:
     """The ingested rows; the file sink's log decides which files are committed."""
-    return spark.read.schema(schemas.BUY_BOX).parquet(table)
+    return spark.read.schema(schemas.BUY_BOX).parquet(table).select(*schemas.BUY_BOX.names)
 
 
 def count_buy_box_weeks(

@@ -18,4 +18,4 @@ def test_report_table_registers_in_the_catalog(spark, sf0001):
         {"first": "2026-12-01"},
     ).collect()[0].n
     assert weeks >= 1
-    spark.sql("DROP TABLE lost_sales_report_test")
+    spark.catalog.dropTempView("lost_sales_report_test")
