@@ -8,16 +8,21 @@ their sets are compared:
 2. By rarity among those: of the tokens of step 1 the rarest few must still hold a common
    one. Tokens that no other set has fill these places first, so that most documents leave
    here, and tokens that very many share come last.
-3. Set sizes, and 256-bit parity sketches, whose distance is never above that of the sets.
+3. Set sizes, and 128-bit parity sketches, whose distance is never above that of the sets.
 
 Sets are first linked to one pivot of each shared token. Only then are pairs tried that
 these links leave in different components, so that a group of thousands of near copies
-doesn't turn into all its pairs. No step drops a pair that reaches the threshold.
+doesn't turn into all its pairs. Texts that are half alike share a hundred tokens; their
+pair is made at the first of these, as each row knows the four tokens before its own in the
+order of step 2 and leaves out a pair that already shares one of them. No step drops a pair
+that reaches the threshold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +37,8 @@ from shelfwise.sources import storage
 WIDTH = 5
 #: Ids up to this number are sent to all tasks; more are joined by a shuffle.
 SENT_IDS = 2_000_000
-_SKETCH = ("s0", "s1", "s2", "s3")
+_HALF = 0xFFFFFFFF
+_SKETCH = ("s0", "s1")
 
 
 def _digest(width: int) -> Callable[[pa.Array], pa.Array]:
@@ -45,16 +51,16 @@ def _digest(width: int) -> Callable[[pa.Array], pa.Array]:
             sizes.append(n)
             signatures.append(int(words.mixed(own ^ np.uint64(n)).sum().view(np.int64)) if n else None)
             lowest.append(own[: n // 4 + 1 + n // 10].view(np.int64))
-            bits = np.bincount((own & np.uint64(255)).astype(np.int64), minlength=256) & 1
+            bits = np.bincount((own & np.uint64(127)).astype(np.int64), minlength=128) & 1
             sketches.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
         ends = np.cumsum([0, *map(len, lowest)]).astype(np.int32)
-        sketch = np.stack(sketches) if sketches else np.zeros((0, 4), dtype=np.int64)
+        sketch = np.stack(sketches) if sketches else np.zeros((0, len(_SKETCH)), dtype=np.int64)
         return pa.StructArray.from_arrays(
             [
                 pa.array(sizes, type=pa.int64()),
                 pa.array(signatures, type=pa.int64()),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(lowest) if lowest else np.zeros(0, dtype=np.int64))),
-                *(pa.array(np.ascontiguousarray(sketch[:, k])) for k in range(4)),
+                *(pa.array(np.ascontiguousarray(sketch[:, k])) for k in range(len(_SKETCH))),
             ],
             ["n", "signature", "lowest", *_SKETCH],
         )
@@ -71,7 +77,8 @@ def _prefixes(nodes: DataFrame) -> DataFrame:
 
     A set of n misses n/4 tokens of a partner at most. Of its n/4 + 1 + n/10 lowest hashes
     it then shares `least` with it, as the partner has 3n/4 tokens or more. Of these hashes
-    all but `least` - 1, the rarest first, must hold a common token.
+    all but `least` - 1, the rarest first, must hold a common token. `before` and `beyond`
+    hold 32 bits of each of the four tokens in front of it there, 0 where none is.
     """
     n = F.col("n")
     count = F.floor(n / 4) + 1 + F.floor(n / 10)
@@ -81,7 +88,18 @@ def _prefixes(nodes: DataFrame) -> DataFrame:
     ranked = shared.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("ranked"))
     places = (count - least + 1 - (count - F.size("ranked"))).cast("int")
     kept = nodes.drop("lowest").join(ranked, "node").where(places > 0)
-    return kept.select("node", "n", *_SKETCH, F.explode(F.slice("ranked", 1, places)).alias("hit")).withColumn("token", F.col("hit.token")).drop("hit")
+    kept = kept.withColumn("tokens", F.slice(F.col("ranked.token"), 1, places))
+    half = lambda i, back: F.coalesce(F.get("tokens", i - back), F.lit(0)).bitwiseAND(F.lit(_HALF))
+    both = lambda i, back: F.shiftleft(half(i, back), 32).bitwiseOR(half(i, back + 1))
+    rows = F.transform("tokens", lambda t, i: F.struct(t.alias("token"), both(i, 1).alias("before"), both(i, 3).alias("beyond")))
+    return kept.select("node", "n", *_SKETCH, F.inline(rows))
+
+
+def _first_shared() -> Column:
+    """Whether rows x and y share none of the four tokens before their common one."""
+    four = lambda side: [part for c in ("before", "beyond") for part in (F.shiftrightunsigned(f"{side}.{c}", 32), F.col(f"{side}.{c}").bitwiseAND(F.lit(_HALF)))]
+    own, other = four("x"), four("y")
+    return ~reduce(or_, ((a != 0) & (a == b) for a in own for b in other))
 
 
 def _near(a: str, b: str) -> Column:
@@ -119,7 +137,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     spark = docs.sparkSession
     source = docs.select(F.col(doc_id).cast("long").alias("node"), F.col(text).alias("text"))
-    kind = "struct<n: bigint, signature: bigint, lowest: array<bigint>, s0: bigint, s1: bigint, s2: bigint, s3: bigint>"
+    kind = "struct<n: bigint, signature: bigint, lowest: array<bigint>, s0: bigint, s1: bigint>"
     folder = storage.new_folder(spark, "shingle-digests")
     source.select(F.col("node").alias("id"), F.arrow_udf(_digest(width), kind)("text").alias("set")).select("id", "set.*").write.parquet(folder)
     digests = spark.read.parquet(folder)
@@ -138,7 +156,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     largest = grouped.groupBy("token").agg(F.max(F.struct("members", "component")).alias("largest"), F.min("component").alias("least"), F.max("component").alias("most"))
     mixed = largest.where("least <> most").select("token", F.col("largest.component").alias("largest"))
     others = grouped.join(mixed, "token")
-    rest = _pairs(others.where("component <> largest"), others, F.expr("x.component <> y.component and (y.component = y.largest or x.node < y.node)"))
+    apart = F.expr("x.component <> y.component and (y.component = y.largest or x.node < y.node)")
+    rest = _pairs(others.where("component <> largest"), others, apart & _first_shared())
     found = components(links.union(_links(rest, source, width)))
 
     own = digests.where("n > 0 and id is not null").groupBy("signature").agg(F.min("id").alias("node")).join(found, "node", "left")

@@ -91,3 +91,23 @@ def test_neighbours_reach_the_recall_and_odd_vectors_stay_out(spark):
         hits += len({got[q, k][0] for k in range(1, 6)} & set(want.tolist()))
     assert len(got) == 24 * 5 and hits >= 0.9 * len(got)
     assert [got[100, k][0] for k in range(1, 6)] == [101, 102, 103, 104, 105]
+
+
+def test_texts_half_alike_make_one_pair_each(spark, monkeypatch):
+    """Variants of one text, each changed in other places: few are similar, all share tokens."""
+    rng = random.Random(6)
+    base = [f"w{k}" for k in range(400)]
+    texts = [" ".join(f"n{k}x{i}" if rng.random() < 0.05 else w for i, w in enumerate(base)) for k in range(120)]
+    made, pairs = [], ngram_join._pairs
+
+    def counted(left, right, on):
+        found = pairs(left, right, on)
+        made.append((left, right, on, found.count()))
+        return found
+
+    monkeypatch.setattr(ngram_join, "_pairs", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    ngram_join.similar_groups(docs).count()
+    left, right, on, distinct = made[1]
+    rows = left.alias("x").join(right.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("x.node") != F.col("y.node")) & on & ngram_join._near("x", "y"))
+    assert distinct > 1000 and rows.count() < 3 * distinct
