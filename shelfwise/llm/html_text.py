@@ -24,6 +24,7 @@ from shelfwise.llm.samples import sampled_texts
 
 PATH_BITS, WORD_BITS = 8, 6
 _PATHS, _WORDS, _SHAPES = 1 << PATH_BITS, 1 << WORD_BITS, 5
+_START = 8
 INPUTS, HIDDEN = _PATHS + _WORDS + _SHAPES, 12
 
 #: Comments, and elements whose text is raw: without a closing tag it runs to the page's end.
@@ -54,11 +55,22 @@ class Block:
     linked: float
 
 
+def _runs_on(m: re.Match[str]) -> bool:
+    """Whether this is a comment or raw element without an end, so that the page's rest is its.
+
+    Tags are looked for up to the last `>` only; else each unclosed one would be sought an
+    end for all over the page.
+    """
+    if m[0].startswith("<!--"):
+        return not m[0].endswith("-->")
+    return bool(m[1]) and m[0].rpartition("</")[2][: len(m[1])].lower() != m[1].lower()
+
+
 def _visible(page: str) -> str:
     """The page without its closed hidden elements. A self-closing svg is empty."""
     opened: dict[str, list[int]] = {}
     hidden: list[tuple[int, int]] = []
-    for m in _HIDDEN.finditer(page):
+    for m in _HIDDEN.finditer(page, 0, page.rfind(">") + 1):
         if not m[3]:
             continue
         starts = opened.setdefault(m[3].lower(), [])
@@ -80,6 +92,7 @@ def blocks(page: str | None) -> list[Block]:
     comments and form controls have no text; unclosed and stray tags are tolerated."""
     out: list[Block] = []
     stack: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+    opened: dict[str, list[int]] = {}  # where each tag stands open in the stack
     parts: list[str] = []
     links = linked = at = 0
 
@@ -97,11 +110,16 @@ def blocks(page: str | None) -> list[Block]:
         parts.append(piece)
         linked += len(piece) if links else 0
 
+    def close(down_to: int) -> None:
+        while len(stack) > down_to:
+            opened[stack.pop()[0]].pop()
+
     page = _visible(page or "")
-    for m in _MARKUP.finditer(page):
+    last = page.rfind(">") + 1
+    for m in _MARKUP.finditer(page, 0, last):
         if m.start() > at:
             add(page[at : m.start()])
-        at = m.end()
+        at = len(page) if m.end() == last and _runs_on(m) else m.end()
         closing, tag, rest = (m[2], m[3], m[4]) if m[3] else (m[5], m[6], m[7])
         if not tag:
             continue
@@ -114,15 +132,16 @@ def blocks(page: str | None) -> list[Block]:
             continue
         flush()
         if closing:
-            open_ = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0) if len(stack) < 500 else len(stack) - 1
-            del stack[open_ or len(stack) :]
+            if opened.get(tag):
+                close(opened[tag][-1])
             continue
         ended = _ENDS.get(tag, "p").split()
         if stack[-1][0] in ended:
-            stack.pop()
+            close(len(stack) - 1)
         names = {tag}
         for name in _NAMES.finditer(rest):
             names.update("." + part for part in _NAME_PART.findall((name[1] or name[2] or name[3] or "").lower()))
+        opened.setdefault(tag, []).append(len(stack))
         stack.append((tag, stack[-1][1] | names))
     if at < len(page):
         add(page[at:])
@@ -143,7 +162,9 @@ def features(pages: list[list[Block]]) -> np.ndarray:
     x, seen = np.zeros((len(flat), INPUTS), dtype=np.float32), {}
     for k, b in enumerate(flat):
         if (own := seen.get((b.path, b.tag))) is None:
-            own = seen[b.path, b.tag] = np.unique([_bucket(n) for n in (*b.path, f"leaf {b.tag}")])
+            # Names also count by their start, so that "commentlist" is like "comments".
+            starts = {n[:_START] + "~" for n in b.path if n.startswith(".") and len(n) >= _START}
+            own = seen[b.path, b.tag] = np.unique([_bucket(n) for n in (*b.path, *starts, f"leaf {b.tag}")])
         x[k, own] = 1
     row = 0
     for _, _, data, offsets in words.pieces(pa.array([b.text for b in flat], type=pa.string())):
@@ -262,7 +283,7 @@ _AROUND = {
     "advert": ('<div class="ad">', '<div class="ads">', '<div class="advert">', '<div class="advertisement">', '<div class="sponsored">', '<aside class="promo">', '<div id="ad-slot">', '<section class="ad">'),
     "form": ("<form>", '<form class="search">', '<form class="newsletter signup">', '<form id="login">', '<div class="contact-form">'),
     "sidebar": ("<aside>", '<div class="sidebar">', '<div id="sidebar">', '<div class="widget">', '<div class="related">', '<aside class="related-posts">', '<div role="complementary">'),
-    "comments": ('<section class="comments">', '<div class="comments">', '<div id="comments">', '<ol class="comment-list">', '<div class="comment">', '<section id="discussion">', '<div class="replies">', '<div class="reader-comments">'),
+    "comments": ('<section class="comments">', '<div class="comments">', '<div id="comments">', '<ol class="comment-list">', '<ol class="commentlist">', '<ul class="commentlist">', '<div class="comment-body">', '<div class="comment">', '<section id="discussion">', '<div class="replies">', '<div class="reader-comments">'),
     "footer": ("<footer>", '<div class="footer">', '<div id="footer">', '<div id="colophon">', '<div class="copyright legal">'),
 }
 _ARTICLE = ("<article>", "<article>", "<main>", '<div class="content">', '<div class="post">', '<div class="article-body">', '<div id="content">', '<div class="entry-content">', '<section class="story">', '<div id="main">', '<div role="main">')
@@ -302,7 +323,10 @@ def _made_up(rng: random.Random, texts: list[str]) -> tuple[list[Block], list[in
     for kind, often in (("header", 0.5), ("menu", 0.8), ("notice", 0.35), ("advert", 0.5), ("form", 0.2), ("sidebar", 0.2)):
         if rng.random() < often:
             around(kind, 8 if kind == "menu" else 3)
-    main = rng.choice(_ARTICLE)
+    # Many sites have names that say nothing; their articles are known by what they hold.
+    unnamed = rng.random() < 0.35
+    name = lambda: f'<div class="{"".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(1, 7)))}{rng.randint(1, 99)}">'
+    main = rng.choice((name(), "<div>")) if unnamed else rng.choice(_ARTICLE)
     page.append("<main>" * (outer := rng.random() < 0.2) + main)
     if rng.random() < 0.85:
         title = rng.choice(("<h1>", "<h1>", "<header><h1>", "<h2>"))
@@ -314,15 +338,16 @@ def _made_up(rng: random.Random, texts: list[str]) -> tuple[list[Block], list[in
         if rng.random() < 0.08:
             around(rng.choice(("advert", "form", "sidebar", "notice")), 2)
         group, tag = rng.choices(_INNER, (20, 2, 2, 1, 1, 1, 1, 1, 1))[0]
+        group = name() if unnamed and not group and rng.random() < 0.5 else group
         page.append(group)
-        for _ in range(rng.randint(2, 4) if group else 1):
+        for _ in range(rng.randint(1, 4) if group else 1):
             put(tag, 1, " ".join(rng.choice(texts).split()[:4]) if rng.random() < 0.15 else None)
             left -= 1
         page.append(close(group) if group else "")
     if rng.random() < 0.15:
         around("comments", 5)
     page.append(close(main) + "</main>" * outer)
-    for kind, often in (("comments", 0.4), ("sidebar", 0.4), ("form", 0.2), ("advert", 0.2), ("footer", 0.8)):
+    for kind, often in (("comments", 0.55), ("sidebar", 0.4), ("form", 0.2), ("advert", 0.2), ("footer", 0.8)):
         if rng.random() < often:
             around(kind, 6)
     return blocks("".join(page)), marks

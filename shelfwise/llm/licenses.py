@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 #: space for everything that isn't a letter or digit. "#" stands for a number.
 SENTENCES = {
     "copyright": r"(portions )?copyright (c )?.*",
-    "mit-name": r"(this (work|software|project|code) is )?(released|licensed|distributed|available)( under)?( the)?( terms of)?( the)? mit licen[sc]e.*",
+    "mit-name": r"(.{1,80} )?((released|licen[sc]ed|distributed|available)( under)?( the)?( terms of)?( the)? mit( licen[sc]e.*)?|(is|are) mit licen[sc]ed.*)",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy .*",
     "mit-notice": r"the above copyright notice and this permission notice( including the next paragraph)? shall be included in all copies .*",
     "mit-warranty": r"the software is provided as is without warranty of any kind .*",
@@ -35,11 +35,15 @@ SENTENCES = {
     "bsd-binary": r"(# )?redistributions in binary form must reproduce .*",
     "bsd-names": r"(# )?neither the names? of .* may be used to endorse or promote .*",
     "bsd-warranty": r"this software is provided by the copyright holders and contributors as is .*",
-    "apache-name": r"(this (work|software|project|code) is )?(released|licensed|distributed) under( the)?( terms of)?( the)? apache licen[sc]e( version)? #( #)?.*",
+    "apache-name": r"(.{1,80} )?(released|licen[sc]ed|distributed|available) under( the)?( terms of)?( the)? apache( licen[sc]e)?( version| v)?( v?#| v\d+)( .*)?",
+    "apache-title": r"apache licen[sc]e version #( #)? january #.*",
     "apache-comply": r"you may not use this file except in compliance with the license",
     "apache-copy": r"you may obtain a copy of the license at( .*)?",
     "apache-warranty": r"unless required by applicable law or agreed to in writing software .*",
-    "gpl-name": r"(this (work|software|project|program|code) is )?(released|licensed|distributed) under( the)?( terms of)?( the)? (gnu general public licen[sc]e|gnu gpl|gpl)( v| version)? ?#.*",
+    "gpl-name": r"(.{1,80} )?(released|licen[sc]ed|distributed|available) under( the)?( terms of)?( the)? (gnu general public licen[sc]e|(gnu )?gpl)( version #| v #| #| ?v\d+)( .*)?",
+    "gpl-title": r"gnu general public licen[sc]e version #( #)? june #.*",
+    "lgpl-title": r"gnu (lesser|library) general public licen[sc]e version #( #)? (june|february) #.*",
+    "agpl-title": r"gnu affero general public licen[sc]e version #( #)? november #.*",
     "free-software": r".{1,80} is free software",
     "gpl-grant": r"(.{1,80} is free software )?you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e( .*)?",
     "lgpl-grant": r"(.{1,80} is free software )?you can redistribute it and or modify it under the terms of the gnu (lesser|library) general public licen[sc]e( .*)?",
@@ -49,7 +53,12 @@ SENTENCES = {
     "agpl-name": r"(this (work|software|project|program|code) is )?(released|licensed|distributed) under( the)?( terms of)?( the)? (gnu affero general public licen[sc]e|gnu agpl|agpl).*",
     "gnu-warranty": r".{1,80} is distributed in the hope that it will be useful but without any warranty( .*)?",
     "gnu-copy": r"you should have received a copy of the gnu (lesser |library |affero )?general public licen[sc]e( .*)?",
+    "unlicense": r"this is free and unencumbered software released into the public domain",
+    "zlib-grant": r"permission is granted to anyone to use this software for any purpose .*",
+    "epl-name": r"(.{1,120} )?(released|licen[sc]ed|distributed|available) under( the)?( terms of)?( the)? eclipse public licen[sc]e.*",
     "mpl-name": r"this source code form is subject to the terms of the mozilla public license v #.*",
+    "cc-by-nc-nd": r"(this (work|text|article) is )?licensed under( a| the)? (cc by nc nd|creative commons attribution noncommercial noderiv(ative)?s).*",
+    "cc-by-nd": r"(this (work|text|article) is )?licensed under( a| the)? (cc by nd|creative commons attribution noderiv(ative)?s).*",
     "cc-by-nc-sa": r"(this (work|text|article) is )?licensed under( a| the)? (cc by nc sa|creative commons attribution noncommercial sharealike).*",
     "cc-by-nc": r"(this (work|text|article) is )?licensed under( a| the)? (cc by nc|creative commons attribution noncommercial)( #.*| international.*| licen[sc]e.*)?",
     "cc-by-sa": r"(this (work|text|article) is )?licensed under( a| the)? (cc by sa|creative commons attribution sharealike).*",
@@ -90,7 +99,16 @@ RULES = (
     ("GPL", ("gpl-name",)),
     ("LGPL", ("lgpl-name",)),
     ("AGPL", ("agpl-name",)),
+    ("Apache-2.0", ("apache-title",)),
+    ("GPL", ("gpl-title",)),
+    ("LGPL", ("lgpl-title",)),
+    ("AGPL", ("agpl-title",)),
+    ("Unlicense", ("unlicense",)),
+    ("Zlib", ("zlib-grant",)),
+    ("EPL", ("epl-name",)),
     ("MPL", ("mpl-name",)),
+    ("CC-BY-NC-ND", ("cc-by-nc-nd",)),
+    ("CC-BY-ND", ("cc-by-nd",)),
     ("CC-BY-NC-SA", ("cc-by-nc-sa",)),
     ("CC-BY-NC", ("cc-by-nc",)),
     ("CC-BY-SA", ("cc-by-sa",)),
@@ -117,6 +135,8 @@ _OWN_LINE = re.compile(
     re.I | re.M | re.X,
 )
 _LINE = re.compile(r"[^\n]+")
+#: Identifiers of sentences that can name a version.
+_NAMING = re.compile(r"-name$|-title$|^gnu-version$|^cc|^spdx$")
 _KNOWN = [(name, re.compile(p)) for name, p in SENTENCES.items()]
 _FIRST: dict[str, list[tuple[str, tuple[str, ...]]]] = {}
 for _rule in sorted(RULES, key=lambda r: -len(r[1])):
@@ -171,7 +191,8 @@ def notices(text: str | None) -> list[tuple[str, str, int, int]]:
             if tuple(s[0] for s in found[k : k + len(names)]) == names:
                 start, end = found[k][1], found[k + len(names) - 1][2]
                 naming = next((s for s in found[k : k + len(names)] if s[0] == "gnu-version"), found[k])
-                version = re.search(r"\d+(?:\.\d+)*", text[naming[1] : naming[2]])
+                # Numbers of a grant's list or of its clauses are no versions.
+                version = re.search(r"\d+(?:\.\d+)*", text[naming[1] : naming[2]]) if _NAMING.search(naming[0]) else None
                 if licence == "SPDX":
                     licence = text[start:end].partition(":")[2].strip(" \t\r*/->")
                 out.append((licence, version[0] if version else "", start, end))

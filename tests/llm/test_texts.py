@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import time
 from pathlib import Path
 
 import numpy as np
@@ -180,3 +182,57 @@ def test_article_text_of_a_page(spark):
     pages = spark.createDataFrame([(k, page) for k in range(3)] + [(3, None), (4, "")], "page_id long, html string")
     rows = pages.select("page_id", html_text.extractor(html_text.fit(pages, made_up=1000, rounds=6))("html").alias("text")).orderBy("page_id").collect()
     assert [r.text for r in rows] == ["Title & more\n\nFirst line goes on.\n\nSecond paragraph of the text."] * 3 + ["", ""]
+
+
+@pytest.mark.parametrize(
+    "notice, licence, version",
+    [
+        ("This library is released under the MIT license.", "MIT", ""),
+        ("The code is MIT licensed.", "MIT", ""),
+        ("This project is licensed under the Apache-2.0 license.", "Apache-2.0", "2.0"),
+        ("It is licensed under the GPLv3", "GPL", "3"),
+        ("This is free and unencumbered software released into the public domain.", "Unlicense", ""),
+        ("Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications.", "Zlib", ""),
+        ("This program is made available under the terms of the Eclipse Public License 2.0", "EPL", "2.0"),
+        ("Licensed under CC BY-ND 4.0", "CC-BY-ND", "4.0"),
+        ("    Apache License\n    Version 2.0, January 2004\n", "Apache-2.0", "2.0"),
+        ("GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n", "GPL", "3"),
+        (
+            "Redistribution and use in source and binary forms are permitted provided that:\n1. Redistributions of source "
+            "code must retain the notice.\n2. Redistributions in binary form must reproduce the notice.",
+            "BSD-2-Clause",
+            "",
+        ),
+    ],
+)
+def test_short_notices_and_titles(notice, licence, version):
+    assert [n[:2] for n in licenses.notices(notice)] == [(licence, version)]
+
+
+def test_articles_under_names_that_say_nothing(spark, data_root):
+    """Layouts of other kinds than those learned from, around texts of pages not learned from."""
+    pages = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet")
+    model = html_text.fit(pages.where("page_id % 5 > 0"))
+    texts = [b.text for r in pages.where("page_id % 5 = 0").collect() for b in html_text.blocks(r.html) if len(b.text) > 60]
+    rng, right = random.Random(8), {"article": [], "comment": []}
+    for n in range(80):
+        own = rng.sample(texts, 8)
+        menu = "<ul>" + "".join(f"<li><a href='/{k}'>{own[0].split()[k]}</a></li>" for k in range(4)) + "</ul>"
+        article = f"<h1>{own[1][:30]}</h1>" + "".join(f"<div class='x{k}'><p>{t}</p></div>" for k, t in enumerate(own[2:6]))
+        comments = "<ol class='commentlist'>" + "".join(f"<li>{t[:80]}</li>" for t in own[6:]) + "</ol>"
+        page = html_text.blocks(f"<html><body>{menu}{article}{comments}<div class='footer'>{own[0][:20]}</div></body></html>")
+        keep = model.decide([page])[0].tolist()
+        right["article"] += keep[4:9]
+        right["comment"] += [not k for k in keep[9:11]]
+    shares = {kind: sum(found) / len(found) for kind, found in right.items()}
+    assert min(shares.values()) >= 0.95, shares
+
+
+def test_unclosed_tags_and_deep_pages_take_linear_time():
+    for tag in ("<a ", "<svg ", "<script", "<!-"):
+        began = time.process_time()
+        html_text.blocks(tag * (1_000_000 // len(tag)))
+        assert time.process_time() - began < 5
+    deep = html_text.blocks("<div>" * 3000 + "<p>in</p>" + "</section>" + "</div>" * 3000 + "out")
+    assert [(b.text, b.tag) for b in deep] == [("in", "p"), ("out", "")]
+    assert [b.text for b in html_text.blocks("a<!-- x > y")] == [b.text for b in html_text.blocks("a<script> 1 > 2; z")] == ["a"]
