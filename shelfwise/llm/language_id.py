@@ -133,7 +133,8 @@ def fit(labelled: DataFrame, sample: int = 2000, doc_id: str = "doc_id", text: s
     """Learn from labelled documents; None if no document has both text and language.
 
     The machines see `sample` documents at most, as many of each language (those with the
-    lowest hashes of their ids), whole texts each. Only their trigram shares reach the
+    lowest hashes of their ids), whole texts each. Of more than `sample` / 8 languages the
+    most frequent are learned. Only their trigram shares reach the
     driver: 16 kB a document.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(

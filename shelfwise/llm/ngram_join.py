@@ -179,9 +179,10 @@ def first_of_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     a document of its own, so that no text goes that isn't like one that stays.
     """
     if not docs.where(F.col(doc_id).isNotNull()).groupBy(doc_id).count().where("count > 1").isEmpty():
+        row = "_row" + "_" * max((len(c) for c in docs.columns if c.startswith("_row")), default=0)
         order = docs.orderBy(doc_id, F.xxhash64(text))
         own = F.when(F.col(doc_id).isNotNull(), F.monotonically_increasing_id())
-        rows = storage.staged(order.withColumn("_row", own), "numbered-texts")
-        return first_of_groups(rows, "_row", text, width).drop("_row")
+        rows = storage.staged(order.withColumn(row, own), "numbered-texts")
+        return first_of_groups(rows, row, text, width).drop(row)
     groups = similar_groups(docs, doc_id, text, width).select("doc_id", "component_id").checkpoint()
     return _without(docs, groups.where("doc_id <> component_id"), doc_id)

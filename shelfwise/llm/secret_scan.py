@@ -298,8 +298,8 @@ def redacter(model: ChainModel) -> Callable[[Column], Column]:
 def redacted(docs: DataFrame, model: ChainModel, text: str = "text", n_chars: str = "n_chars") -> DataFrame:
     """All rows and columns of docs with secrets in the text replaced; where a text changed,
     its length in the column n_chars, if there is one, is brought up to date."""
-    out = docs.withColumn("_redacted", redacter(model)(F.col(text)))
+    clean = redacter(model)(F.col(text))
+    new = {text: clean}
     if n_chars in docs.columns:
-        same = F.col("_redacted").eqNullSafe(F.col(text))
-        out = out.withColumn(n_chars, F.when(same, F.col(n_chars)).otherwise(F.length("_redacted")))
-    return out.withColumn(text, F.col("_redacted")).drop("_redacted")
+        new[n_chars] = F.when(clean.eqNullSafe(F.col(text)), F.col(n_chars)).otherwise(F.length(clean))
+    return docs.withColumns(new)

@@ -43,7 +43,9 @@ def test_groups_equal_brute_force(spark):
 def test_texts_under_a_repeated_id_stay_unless_a_like_one_does(spark):
     x, y, z = (" ".join(f"{c}{k}" for k in range(20)) for c in "xyz")
     docs = spark.createDataFrame([(7, x), (7, y), (5, x), (7, z), (8, z), (8, z), (None, x), (9, None)], DOCS)
-    got = [tuple(r) for r in ngram_join.first_of_groups(docs).collect()]
+    kept = ngram_join.first_of_groups(docs.withColumn("_row", F.lit("a clashing name")))
+    assert kept.columns == ["doc_id", "text", "_row"] and {r._row for r in kept.collect()} == {"a clashing name"}
+    got = [tuple(r) for r in kept.drop("_row").collect()]
     assert sorted(got, key=str) == sorted([(5, x), (7, y), (7, z), (None, x), (9, None)], key=str)
 
 
