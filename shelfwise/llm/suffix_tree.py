@@ -5,164 +5,184 @@ distributed unlike those after the next shorter context, and its distribution is
 with that one. A token is scored in the longest state that is a suffix of what stands
 before it; the root, the empty context, knows every word of the corpus.
 
-The corpus is gathered as a table of all distinct words with their counts, which grows
-with it, and as counts of word pairs and triples. States must make up a share of
-LEAST_SHARE of all tokens, and words that are scored where a text is read a share of
-COMMON_SHARE, which bounds what is sent to tasks at any size of the corpus. All other
-words are joined by a shuffle.
+The tree is a table that grows with the corpus. Contexts and the tokens told apart after
+them need only a fixed number of occurrences, at any size of the corpus. Each row adds a
+value wherever its run of tokens stands in a text: a token's share at the root, what a
+state leaves to shorter ones, or how far a token after a state departs from that. A text's
+score is then the sum over its runs. Runs that make up a share of HOT_SHARE of all tokens
+are few at any size; they are sent to every task and added where a text is read, so that
+no frequent run meets the join that adds all others.
+
+Words and runs are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import chain
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from shelfwise.llm import words
 from shelfwise.sources import storage
 
 DEPTH = 2
-#: The least share of all tokens that a state's context makes up: at most 10,000 contexts
-#: of either length. A token is told apart after it from a tenth of that share.
-LEAST_SHARE = 1e-4
-#: Words with at least this share of all tokens have a number and are scored in place.
-COMMON_SHARE = 2e-6
+#: Occurrences that a context needs to become a state, and a token to be told apart after it.
+LEAST_CONTEXT, LEAST_RUN = 20, 3
 #: Gain in nats, for each token told apart after it, that makes a context worth a state.
 DIVERGENCE = 3.0
+#: Runs with at least this share of all tokens are added in place: 1.5 million at most.
+HOT_SHARE = 2e-6
 _SMOOTHING = 5.0
-_BITS = 20
-_MASK = (1 << _BITS) - 1
-#: Numbers of other words and of a text's end, which also stands before each text.
-_OTHER, _END = 0, 1
-#: Distinct words that a task gathers before it passes them on, and texts taken at once.
-_GATHERED, _TEXTS = 400_000, 512
-
-
-def _words(text: str | None) -> list[bytes]:
-    """Words of the text with A-Z as a-z: runs without space and tab to carriage return."""
-    return text.encode().lower().split() if text else []
-
-
-def _runs(ids: np.ndarray, depth: int) -> np.ndarray:
-    """For each token from the third on: the numbers of the `depth` tokens before it, then its own."""
-    out = ids[2:].copy()
-    for k in range(1, depth + 1):
-        out |= ids[2 - k : len(ids) - k] << (_BITS * k)
-    return out
-
-
-def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The place of each key in the sorted table, or -1."""
-    if not len(table):
-        return np.full(len(keys), -1)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return np.where(table[at] == keys, at, -1)
-
-
-@dataclass
-class SuffixTree:
-    """root: log10 probabilities by word number. For each depth from 1: the contexts that
-    are states with the log10 weight of the next shorter state, and the runs of context and
-    token that they tell apart with the log10 probability of the token."""
-
-    root: np.ndarray
-    contexts: list[np.ndarray]
-    backoff: list[np.ndarray]
-    runs: list[np.ndarray]
-    logs: list[np.ndarray]
-
-    @classmethod
-    def grown(cls, shares: np.ndarray, counts: np.ndarray, runs: list[np.ndarray], times: list[np.ndarray], least: float) -> SuffixTree:
-        """shares and counts: of each word number. runs and times: for each depth the runs
-        seen often enough, sorted, and how often."""
-        tree, states = cls(np.log10(shares), [], [], [], []), []
-        for depth, (run, seen) in enumerate(zip(runs, times), 1):
-            context, first, size = np.unique(run >> _BITS, return_index=True, return_counts=True)
-            shorter = run & ((1 << _BITS * depth) - 1)
-            if depth == 1:
-                total, expected = counts[context], shares[shorter]
-            else:
-                above = _find(runs[0], context)
-                total = np.where(above >= 0, times[0][above], 0) if len(times[0]) else np.zeros(len(context))
-                above = _find(runs[0], shorter)
-                expected = np.where(above >= 0, times[0][above] / counts[shorter >> _BITS], shares[shorter & _MASK]) if len(times[0]) else shares[shorter & _MASK]
-            every = np.repeat(np.maximum(total, 1), size)
-            gain = np.add.reduceat(seen * np.log(seen / every / expected), first) if len(first) else np.zeros(0)
-            states.append((context, first, size, total, (total >= least) & (gain > DIVERGENCE * size)))
-        if len(states) > 1:  # a state's suffixes are states, too
-            suffix = _find(states[0][0], np.unique(states[1][0][states[1][4]] & _MASK))
-            states[0][4][suffix[suffix >= 0]] = True
-        for depth, (run, seen, (context, first, size, total, keep)) in enumerate(zip(runs, times, states), 1):
-            known = np.add.reduceat(seen, first) if len(first) else np.zeros(0)
-            total = np.maximum(total, known)
-            free = total - known + _SMOOTHING
-            own = np.repeat(keep, size)
-            shorter = 10 ** tree.score(run[own] & ((1 << _BITS * depth) - 1), depth - 1)
-            every = np.repeat(total + _SMOOTHING, size)[own]
-            tree.contexts.append(context[keep])
-            tree.backoff.append(np.log10(free / (total + _SMOOTHING))[keep])
-            tree.runs.append(run[own])
-            tree.logs.append(np.log10((seen[own] + np.repeat(free, size)[own] * shorter) / every))
-        return tree
-
-    def score(self, runs: np.ndarray, depth: int = DEPTH) -> np.ndarray:
-        """log10 of the probability of each run's last token. For words without a number it
-        is only the weight that their states leave to the root."""
-        out, left = np.zeros(len(runs)), np.arange(len(runs))
-        for d in range(depth, 0, -1):
-            key = runs[left] & ((1 << _BITS * (d + 1)) - 1)
-            at = _find(self.runs[d - 1], key)
-            out[left[at >= 0]] += self.logs[d - 1][at[at >= 0]]
-            left, key = left[at < 0], key[at < 0]
-            state = _find(self.contexts[d - 1], key >> _BITS)
-            out[left[state >= 0]] += self.backoff[d - 1][state[state >= 0]]
-        out[left] += self.root[runs[left] & _MASK]
-        return out
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(text, learns) to (word, count in texts that teach); words of the others count 0."""
-    counts: Counter[bytes] = Counter()
-    flush = lambda: pa.RecordBatch.from_arrays([pa.array(list(counts), type=pa.binary()), pa.array(list(counts.values()), type=pa.int64())], ["word", "count"])
-    for batch in batches:
-        for text, learns in zip(batch.column(0), batch.column(1).to_pylist()):
-            own = _words(text.as_py())
-            counts.update(own if learns else dict.fromkeys(own, 0))
-            if len(counts) > _GATHERED:
-                yield flush()
-                counts.clear()
-    yield flush()
-
-
-def _count_runs(numbers, frequent: np.ndarray):
-    """A function of batches of texts to (depth, run, count): how often a token that has a
-    number follows each context of frequent tokens."""
+#: What stands before and after each text.
+_START, _END = np.uint64(0x5354415254), np.uint64(0x454E44)
+#: Tokens whose runs are counted at once before they are passed on.
+_GATHERED = 1 << 21
+_FILTER_BITS = 26
+_VALUES = ["known", "base", "own"]
+
+
+def _run_keys(shorter: np.ndarray, next_shorter: np.ndarray) -> np.ndarray:
+    """The key of a run of tokens from those of the run without its last and without its first."""
+    return words.mixed(shorter * np.uint64(0x9E3779B97F4A7C15) + next_shorter)
+
+
+@F.arrow_udf(LongType())
+def _run_key(context: pa.Array, suffix: pa.Array) -> pa.Array:
+    a, b = (x.to_numpy(zero_copy_only=False).view(np.uint64) for x in (context, suffix))
+    return pa.array(_run_keys(a, b).view(np.int64))
+
+
+def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens, with a start and an end around each text, and each one's text."""
+    hashes, first = words.word_hashes(data, offsets)
+    size = np.diff(first) + 2
+    last = np.cumsum(size) - 1
+    keys = np.empty(int(size.sum()), dtype=np.uint64)
+    inner = np.ones(len(keys), dtype=bool)
+    inner[last] = inner[last - size + 1] = False
+    keys[inner], keys[last], keys[last - size + 1] = hashes, _END, _START
+    return keys, np.repeat(np.arange(len(size)), size)
+
+
+class _Filter:
+    """A bit for the low bits of each key of a table; a key without its bit is not there."""
+
+    def __init__(self, table: DataFrame, key: str = "key") -> None:
+        low = F.col(key).bitwiseAND((1 << _FILTER_BITS) - 1)
+        # 64-bit words of the filter: at most a million, whatever the table's size.
+        bits = table.groupBy(F.shiftright(low, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast({key} & 63 as int))")).alias("bits")).toArrow()
+        self.bits = np.zeros(1 << _FILTER_BITS - 6, dtype=np.int64)
+        self.bits[bits["at"].to_numpy()] = bits["bits"].to_numpy()
+        self.bits = self.bits.view(np.uint64)
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        low = keys & np.uint64((1 << _FILTER_BITS) - 1)
+        return (self.bits[low >> np.uint64(6)] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _count_runs(depth: int, contexts) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function of batches of texts to (context, suffix, count) of their runs of depth + 1
+    tokens after contexts that pass the filter. Single tokens are their own suffix."""
+
+    def counted(gathered: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        context, suffix = (np.concatenate(part) for part in zip(*gathered))
+        _, first, count = np.unique(_run_keys(context, suffix), return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(context[first].view(np.int64)), pa.array(suffix[first].view(np.int64)), pa.array(count)], ["context", "suffix", "count"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        get = numbers.value.get
+        gathered, size = [], 0
         for batch in batches:
-            texts = batch.column(0)
-            for at in range(0, len(texts), _TEXTS):
-                # Two ends before each text, so that no context reaches into the text before.
-                lists = [[_END, _END, *[get(w, _OTHER) for w in _words(t.as_py())], _END] for t in texts.slice(at, _TEXTS)]
-                ids = np.fromiter(chain.from_iterable(lists), dtype=np.int64)
-                inner = np.ones(len(ids), dtype=bool)
-                starts = np.cumsum([0, *map(len, lists[:-1])])
-                inner[starts] = inner[starts + 1] = False
-                use = inner[2:] & (ids[2:] != _OTHER)
-                for depth in range(1, DEPTH + 1):
-                    use &= frequent[ids[2 - depth : len(ids) - depth]]
-                    runs, times = np.unique(_runs(ids, depth)[use], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(runs), depth, dtype=np.int32)), pa.array(runs), pa.array(times)], ["depth", "run", "count"])
+            for _, _, data, offsets in words.pieces(batch.column(0)):
+                keys, text = _tokens(data, offsets)
+                if depth:
+                    for _ in range(depth - 1):
+                        keys = _run_keys(keys[:-1], keys[1:])
+                    use = text[depth:] == text[:-depth]
+                    use[use] = contexts.value.may_hold(keys[:-1][use])
+                    gathered.append((keys[:-1][use], keys[1:][use]))
+                else:
+                    gathered.append((np.zeros_like(keys), keys))
+                size += len(gathered[-1][0])
+                if size >= _GATHERED:
+                    yield counted(gathered)
+                    gathered, size = [], 0
+        if size:
+            yield counted(gathered)
 
     return count
 
 
+def _grown(texts: DataFrame, shorter: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
+    """The states with contexts of `depth` tokens.
+
+    shorter: (key, count, p) of the runs one token shorter, p being the probability of the
+    last token. Returns the same for the runs after these contexts, and the tree's rows
+    (key, count, own).
+    """
+    spark = texts.sparkSession
+    frequent = shorter.where(F.col("count") >= LEAST_CONTEXT)
+    contexts = spark.sparkContext.broadcast(_Filter(frequent))
+    counted = texts.mapInArrow(_count_runs(depth, contexts), "context long, suffix long, count long")
+    counted = counted.groupBy("context", "suffix").agg(F.sum("count").alias("count")).where(F.col("count") >= LEAST_RUN)
+    runs = storage.staged(counted, "runs")
+    runs = runs.join(frequent.select(F.col("key").alias("context"), F.col("count").alias("total")), "context")
+    runs = runs.join(shorter.select(F.col("key").alias("suffix"), F.col("p").alias("below")), "suffix")
+    # How unlike the shorter context's the distribution is, over the tokens told apart and the rest.
+    unlike = F.sum(F.col("count") * F.log(F.col("count") / F.col("total") / F.col("below")))
+    states = runs.groupBy("context").agg(F.max("total").alias("all"), F.sum("count").alias("known"), F.sum("below").alias("expected"), F.count("*").alias("size"), unlike.alias("gain"))
+    rest = F.col("all") - F.col("known")
+    gain = F.col("gain") + F.when(rest > 0, rest * F.log(rest / F.col("all") / F.greatest(1 - F.col("expected"), F.lit(1e-9)))).otherwise(0)
+    states = states.where(gain > DIVERGENCE * F.col("size")).select("context", F.col("all"), (rest + _SMOOTHING).alias("free"))
+    states = storage.staged(states, "states")
+    p = (F.col("count") + F.col("free") * F.col("below")) / (F.col("total") + _SMOOTHING)
+    left = F.log10(F.col("free") / (F.col("total") + _SMOOTHING))
+    runs = runs.join(states.drop("all"), "context", "left").select(
+        _run_key("context", "suffix").alias("key"), "count", F.coalesce(p, "below").alias("p"), (F.log10(p / F.col("below")) - left).alias("own")
+    )
+    runs = storage.staged(runs, "runs")
+    weights = states.select(F.col("context").alias("key"), F.col("all").alias("count"), F.log10(F.col("free") / (F.col("all") + _SMOOTHING)).alias("own"))
+    return runs.select("key", "count", "p"), weights.unionByName(runs.where(F.col("own").isNotNull()).select("key", "count", "own"))
+
+
+def _sum_up(hot, others, columns: list[str]):
+    """A function of batches of (text, *columns) to a row with the sums of each text's hot
+    runs, and one with the key of each other run that the tree may hold."""
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, values = hot.value
+        for batch in batches:
+            for at, to, data, offsets in words.pieces(batch.column(0)):
+                keys, text = _tokens(data, offsets)
+                n = to - at
+                sums, rare = np.zeros((len(_VALUES), n)), []
+                size = np.bincount(text, minlength=n) - 1
+                for depth in range(DEPTH + 1):
+                    if depth:
+                        keys = _run_keys(keys[:-1], keys[1:])
+                    # A run that reaches into the next text is none.
+                    own = np.flatnonzero(text[depth:] == text[: len(text) - depth])
+                    own = own[others.value.may_hold(keys[own])]
+                    place = np.minimum(np.searchsorted(table, keys[own]), len(table) - 1)
+                    found = table[place] == keys[own]
+                    for k in range(len(_VALUES)):
+                        sums[k] += np.bincount(text[own[found]], values[k][place[found]], n)
+                    rare.append((text[own[~found]], keys[own[~found]]))
+                row, key = (np.concatenate(part) for part in zip(*rare))
+                ids = batch.column(1).slice(at, n)
+                none = len(row)
+                arrays = [pa.concat_arrays([ids, pa.array(key.view(np.int64))]), pa.concat_arrays([ids, ids.take(pa.array(row))])]
+                padded = [pa.array(size), *map(pa.array, sums), *(batch.column(k + 2).slice(at, n) for k in range(len(columns)))]
+                arrays += [pa.concat_arrays([x, pa.nulls(none, x.type)]) for x in padded]
+                yield pa.RecordBatch.from_arrays(arrays, ["key", "row", "n_tokens", *(f"hot_{v}" for v in _VALUES), *columns])
+
+    return sum_up
+
+
 def scores(docs: DataFrame, learns: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """For each row of docs: doc_id, learns, n_tokens, n_known, train_tokens, base_score, score.
 
@@ -170,69 +190,55 @@ def scores(docs: DataFrame, learns: str, doc_id: str = "doc_id", text: str = "te
     a-z, and one end; a null or empty text has only the end. base_score sums smoothed log10
     shares of the tokens; score is the tree's log10 probability of the text, in which all
     words that the corpus lacks are one token. Repeated rows are scored each. Without texts
-    to learn from, every token counts as unknown. The table of words is kept in the shared
-    checkpoint folder.
+    to learn from, every token counts as unknown; without rows there are no scores. The
+    tree's tables are kept in the shared checkpoint folder.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(learns), F.lit(False)).alias("learns"), F.col(text).alias("text"))
-    folder = storage.new_folder(spark, "word-counts")
-    counted = rows.select("text", "learns").mapInArrow(_count_words, "word binary, count long")
-    counted.groupBy("word").agg(F.sum("count").alias("count")).write.parquet(folder)
-    counts = spark.read.parquet(folder)
+    rows = docs.select(F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.coalesce(F.col(learns), F.lit(False)).alias("learns"))
+    lessons = docs.where(F.col(learns)).select(F.col(text).alias("text"))
+
+    counted = lessons.mapInArrow(_count_runs(0, None), "context long, suffix long, count long")
+    tokens = storage.staged(counted.groupBy(F.col("suffix").alias("key")).agg(F.sum("count").alias("count")), "token-counts")
+    is_token = F.col("key") != int(_START)
     of_count = lambda c: F.count_if(F.col("count") == c)
-    total, distinct, once, twice = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0), of_count(1), of_count(2)).first()
-    ends = rows.where("learns").count()
-    n, v = total + ends, distinct + (ends > 0)
+    n, v, once, twice = tokens.where(is_token).agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), of_count(1), of_count(2)).first()
     # What seen words give up for unseen ones, each the same.
     discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
-    base = lambda c: F.log10((c + 0.1) / (n + 0.1 * (v + 1)))
-    share = lambda c: F.when(c > 0, (c - discount) / max(1, n)).otherwise(discount * v / n if n else 1.0)
-
-    is_common = F.col("count") >= max(1e-9, COMMON_SHARE * n)
-    usual = counts.where(is_common).orderBy(F.desc("count"), "word").toArrow()
-    count = np.array([0, ends, *usual["count"].to_pylist()], dtype=np.float64)
-    numbers = spark.sparkContext.broadcast({w: k for k, w in enumerate(usual["word"].to_pylist(), 2)})
-    gathered = rows.where("learns").select("text").mapInArrow(_count_runs(numbers, count >= LEAST_SHARE * n), "depth int, run long, count long")
-    often = gathered.groupBy("depth", "run").agg(F.sum("count").alias("count")).where(F.col("count") >= LEAST_SHARE / 10 * n).toArrow()
-    depth, run, times = (often[c].to_numpy() for c in ("depth", "run", "count"))
-    order = [np.flatnonzero(depth == d)[np.argsort(run[depth == d])] for d in range(1, DEPTH + 1)]
-    shares = np.maximum(count - discount, 0) / max(1, n)
-    shares[_OTHER] = 1.0  # what these words cost at the root is joined
-    shares[_END] = shares[_END] if ends else 1.0
-    tree = SuffixTree.grown(shares, count, [run[o] for o in order], [times[o].astype(np.float64) for o in order], LEAST_SHARE * n)
-    bases = np.log10((count + 0.1) / (n + 0.1 * (v + 1)))
-
-    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with the sums of each text's common words and end, and one for each other
-        word. The former have a word that no text holds, so that they spread in the join."""
-        get = numbers.value.get
-        for batch in batches:
-            words, row, repeats, sums = [], [], [], []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = _words(text.as_py())
-                ids = np.array([_END, _END, *[get(w, _OTHER) for w in own], _END], dtype=np.int64)
-                rare = Counter(w for w, k in zip(own, ids[2:].tolist()) if k == _OTHER)
-                seen = ids[2:][ids[2:] != _OTHER]
-                known = len(seen) if ends else 0
-                sums += [(len(own) + 1, known, float(bases[seen].sum()), float(tree.score(_runs(ids, DEPTH)).sum())), *[(None,) * 4] * len(rare)]
-                words += [b"\t%d" % key, *rare]
-                row += [key] * (len(rare) + 1)
-                repeats += [0, *rare.values()]
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
-            arrays = [pa.array(words, type=pa.binary()), pa.array(row, type=pa.int64()), pa.array(repeats, type=pa.int64())]
-            arrays += [pa.array([s[k] for s in sums], type=kind) for k, kind in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays(arrays, ["word", "row", "times", "n_tokens", "known_sum", "base_sum", "own_sum"])
-
-    numbered = rows.withColumn("row", F.monotonically_increasing_id())
-    parts = numbered.select("row", "text").mapInArrow(sum_up, "word binary, row long, times long, n_tokens long, known_sum long, base_sum double, own_sum double")
-    others = counts.where(~is_common).select("word", (F.col("count") > 0).cast("long").alias("known"), base(F.col("count")).alias("base"), F.log10(share(F.col("count"))).alias("own"))
-    add = lambda sums, value: F.sum(sums) + F.coalesce(F.sum(F.col(value) * F.col("times")), F.lit(0))
-    summed = parts.join(others, "word", "left").groupBy("row").agg(
+    unseen = discount * v / n if n else 1.0
+    shorter = tokens.withColumn("p", (F.col("count") - discount) / max(1, n))
+
+    # Sums start from every token being unseen; the rows add what seen ones have more.
+    seen = shorter.where(is_token).select("key", "count", F.lit(1.0).alias("known"), F.log10((F.col("count") + 0.1) / 0.1).alias("base"), F.log10(F.col("p") / unseen).alias("own"))
+    parts = [seen]
+    for depth in range(1, DEPTH + 1):
+        shorter, grown = _grown(lessons, shorter, depth)
+        parts.append(grown.select("key", "count", F.lit(0.0).alias("known"), F.lit(0.0).alias("base"), "own"))
+    tree = storage.staged(reduce(DataFrame.unionByName, parts), "suffix-tree")
+
+    is_hot = F.col("count") >= max(1.0, HOT_SHARE * n)
+    usual = tree.where(is_hot).groupBy("key").agg(*(F.sum(c).alias(c) for c in _VALUES)).toArrow()
+    table = np.append(usual["key"].to_numpy().view(np.uint64), np.uint64(0))
+    order = np.argsort(table)
+    hot = spark.sparkContext.broadcast((table[order], [np.append(usual[c].to_numpy(), 0.0)[order] for c in _VALUES]))
+    others = spark.sparkContext.broadcast(_Filter(tree))
+
+    types = {f.name: f.dataType.simpleString() for f in rows.schema}
+    schema = ", ".join(["key long, row long, n_tokens long", *(f"hot_{c} double" for c in _VALUES), f"doc_id {types['doc_id']}, learns boolean"])
+    parts = rows.mapInArrow(_sum_up(hot, others, ["doc_id", "learns"]), schema)
+    # A text's own row has its number as key, which spreads them; what it meets there is no run of it.
+    is_run = F.col("n_tokens").isNull()
+    summed = parts.join(tree.where(~is_hot).select("key", *_VALUES), "key", "left").groupBy("row").agg(
+        F.first("doc_id", ignorenulls=True).alias("doc_id"),
+        F.first("learns", ignorenulls=True).alias("learns"),
         F.max("n_tokens").alias("n_tokens"),
-        add("known_sum", "known").alias("n_known"),
-        add("base_sum", "base").alias("base_score"),
-        add("own_sum", "own").alias("score"),
+        *((F.max(f"hot_{c}") + F.coalesce(F.sum(F.when(is_run, F.col(c))), F.lit(0.0))).alias(c) for c in _VALUES),
     )
-    return numbered.select("row", "doc_id", "learns").join(summed, "row").select(
-        "doc_id", "learns", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score"
+    return summed.select(
+        "doc_id",
+        "learns",
+        "n_tokens",
+        F.round("known").cast("long").alias("n_known"),
+        F.lit(n).cast("long").alias("train_tokens"),
+        (F.col("base") + F.col("n_tokens") * float(np.log10(0.1 / (n + 0.1 * (v + 1))))).alias("base_score"),
+        (F.col("own") + F.col("n_tokens") * float(np.log10(unseen))).alias("score"),
     )
