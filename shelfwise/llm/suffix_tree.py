@@ -42,7 +42,7 @@ _SMOOTHING = 5.0
 _START, _END = np.uint64(0x5354415254), np.uint64(0x454E44)
 #: Tokens whose runs are counted at once before they are passed on.
 _GATHERED = 1 << 21
-_FILTER_BITS = 26
+_FILTER_BITS = 27
 _VALUES = ["known", "base", "own"]
 
 
@@ -70,28 +70,35 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 class _Filter:
-    """A bit for the low bits of each key of a table; a key without its bit is not there."""
+    """Two bits for each key of a table, in a field of fixed size; a key that lacks one is not there."""
 
-    def __init__(self, table: DataFrame, key: str = "key") -> None:
-        low = F.col(key).bitwiseAND((1 << _FILTER_BITS) - 1)
-        # 64-bit words of the filter: at most a million, whatever the table's size.
-        bits = table.groupBy(F.shiftright(low, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast({key} & 63 as int))")).alias("bits")).toArrow()
+    def __init__(self, table: DataFrame) -> None:
+        places = F.explode(F.array(*(F.shiftright("key", shift).bitwiseAND((1 << _FILTER_BITS) - 1) for shift in (0, 32))))
+        # In words of 64 bits: two million at most, whatever the table's size.
+        bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
+        bits = table.select(places.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
         self.bits = np.zeros(1 << _FILTER_BITS - 6, dtype=np.int64)
         self.bits[bits["at"].to_numpy()] = bits["bits"].to_numpy()
         self.bits = self.bits.view(np.uint64)
 
-    def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        low = keys & np.uint64((1 << _FILTER_BITS) - 1)
-        return (self.bits[low >> np.uint64(6)] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where the keys are that the table may hold."""
+        left = np.arange(len(keys))
+        for shift in (0, 32):
+            place = keys[left] >> np.uint64(shift) & np.uint64((1 << _FILTER_BITS) - 1)
+            left = left[(self.bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)]
+        return left
 
 
-def _count_runs(depth: int, contexts) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _count_runs(depth: int, frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A function of batches of texts to (context, suffix, count) of their runs of depth + 1
-    tokens after contexts that pass the filter. Single tokens are their own suffix."""
+    tokens whose context and suffix pass the filters `frequent`. Single tokens are their own suffix."""
 
     def counted(gathered: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         context, suffix = (np.concatenate(part) for part in zip(*gathered))
         _, first, count = np.unique(_run_keys(context, suffix), return_index=True, return_counts=True)
+        order = np.argsort(context[first])  # equal contexts side by side take less room
+        first, count = first[order], count[order]
         return pa.RecordBatch.from_arrays([pa.array(context[first].view(np.int64)), pa.array(suffix[first].view(np.int64)), pa.array(count)], ["context", "suffix", "count"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,9 +109,11 @@ def _count_runs(depth: int, contexts) -> Callable[[Iterator[pa.RecordBatch]], It
                 if depth:
                     for _ in range(depth - 1):
                         keys = _run_keys(keys[:-1], keys[1:])
-                    use = text[depth:] == text[:-depth]
-                    use[use] = contexts.value.may_hold(keys[:-1][use])
-                    gathered.append((keys[:-1][use], keys[1:][use]))
+                    contexts, suffixes = frequent.value
+                    use = np.flatnonzero(text[depth:] == text[:-depth])
+                    use = use[contexts.places(keys[use])]
+                    use = use[suffixes.places(keys[use + 1])]
+                    gathered.append((keys[use], keys[use + 1]))
                 else:
                     gathered.append((np.zeros_like(keys), keys))
                 size += len(gathered[-1][0])
@@ -126,12 +135,13 @@ def _grown(texts: DataFrame, shorter: DataFrame, depth: int) -> tuple[DataFrame,
     """
     spark = texts.sparkSession
     frequent = shorter.where(F.col("count") >= LEAST_CONTEXT)
-    contexts = spark.sparkContext.broadcast(_Filter(frequent))
-    counted = texts.mapInArrow(_count_runs(depth, contexts), "context long, suffix long, count long")
+    # A run is no more frequent than its context and its suffix.
+    filters = spark.sparkContext.broadcast((_Filter(frequent), _Filter(shorter.where(F.col("count") >= LEAST_RUN))))
+    counted = texts.mapInArrow(_count_runs(depth, filters), "context long, suffix long, count long")
     counted = counted.groupBy("context", "suffix").agg(F.sum("count").alias("count")).where(F.col("count") >= LEAST_RUN)
-    runs = storage.staged(counted, "runs")
-    runs = runs.join(frequent.select(F.col("key").alias("context"), F.col("count").alias("total")), "context")
+    runs = counted.join(frequent.select(F.col("key").alias("context"), F.col("count").alias("total")), "context")
     runs = runs.join(shorter.select(F.col("key").alias("suffix"), F.col("p").alias("below")), "suffix")
+    runs = storage.staged(runs, "runs")
     # How unlike the shorter context's the distribution is, over the tokens told apart and the rest.
     unlike = F.sum(F.col("count") * F.log(F.col("count") / F.col("total") / F.col("below")))
     states = runs.groupBy("context").agg(F.max("total").alias("all"), F.sum("count").alias("known"), F.sum("below").alias("expected"), F.count("*").alias("size"), unlike.alias("gain"))
@@ -166,7 +176,7 @@ def _sum_up(hot, others, columns: list[str]):
                         keys = _run_keys(keys[:-1], keys[1:])
                     # A run that reaches into the next text is none.
                     own = np.flatnonzero(text[depth:] == text[: len(text) - depth])
-                    own = own[others.value.may_hold(keys[own])]
+                    own = own[others.value.places(keys[own])]
                     place = np.minimum(np.searchsorted(table, keys[own]), len(table) - 1)
                     found = table[place] == keys[own]
                     for k in range(len(_VALUES)):
