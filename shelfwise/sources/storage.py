@@ -78,6 +78,19 @@ def write_text_once(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"another writer was first: {path}")
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries that end within the block remove their shuffle files then, not at some later
+    garbage collection. For results that are written or fetched once."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 @contextmanager
 def briefly_staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """``df`` written once and read back, for the length of a ``with`` block. The folder is
@@ -97,5 +110,6 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     Later steps then share one computation, and a lost executor costs them a read only.
     """
     folder = new_folder(df.sparkSession, name)
-    df.write.parquet(folder)
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
