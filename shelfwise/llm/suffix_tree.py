@@ -76,7 +76,8 @@ class _Filter:
         places = F.explode(F.array(*(F.shiftright("key", shift).bitwiseAND((1 << _FILTER_BITS) - 1) for shift in (0, 32))))
         # In words of 64 bits: two million at most, whatever the table's size.
         bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
-        bits = table.select(places.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+        with storage.shuffles_removed(table.sparkSession):
+            bits = table.select(places.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
         self.bits = np.zeros(1 << _FILTER_BITS - 6, dtype=np.int64)
         self.bits[bits["at"].to_numpy()] = bits["bits"].to_numpy()
         self.bits = self.bits.view(np.uint64)
