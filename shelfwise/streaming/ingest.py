@@ -1,9 +1,9 @@
 """Continuous ingestion of the exports with Structured Streaming.
 
-Exports land as Parquet files in a landing folder. Each stream watches that folder
-for files matching its export's name pattern and is restartable: progress lives in
-the stream's checkpoint folder, and every write is idempotent per micro-batch, so a
-restart neither loses nor doubles rows.
+Exports land as Parquet in a landing folder, each as one file or as a folder of part
+files. Each stream watches for those matching its export's name pattern and is
+restartable: progress lives in the stream's checkpoint folder, and every write is
+idempotent per micro-batch, so a restart neither loses nor doubles rows.
 
 - Sales: each micro-batch is split into typed rows and quarantined rows, written to
   a per-batch folder of each table; a replayed batch overwrites its own folder. Typed
@@ -33,10 +33,11 @@ WEEK_KEYS = ["period", "marketplace", "reporting_range"]
 
 
 def _source(spark: SparkSession, landing_dir: str, pattern: str, schema, files_per_batch: int | None):
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
+    # In the path, the pattern matches folders too; as a file filter it would drop their part files.
+    return reader.parquet(f"{landing_dir.rstrip('/')}/{pattern}")
 
 
 def _batch_folder(table: str, batch_id: int) -> str:

@@ -60,6 +60,21 @@ def test_buy_box_stream_keeps_late_rows_and_counts_update(spark):
     assert [(r.observations, r.products) for r in counts] == [(5, 3)]
 
 
+def test_buy_box_streams_read_an_export_landed_as_a_folder(spark):
+    base = _local_folder(spark, "test-bb-folder")
+    landing = os.path.join(base, "landing")
+    w = dt.date(2025, 1, 5)
+    shares = buy_box(spark, [("A", "s1", w, 50), ("B", "s1", w, 50), ("A", "s2", w, 50)])
+    shares.repartition(2).write.parquet(os.path.join(landing, "buy_box_observations.parquet"))
+    _land(buy_box(spark, [("C", "s1", w, 100)]), landing, "buy_box_observations-2.parquet")
+    for _ in range(2):
+        ingest.ingest_buy_box(spark, landing, f"{base}/table", f"{base}/ck-table")
+        ingest.count_buy_box_weeks(spark, landing, f"{base}/partials", f"{base}/ck-counts")
+    assert ingest.read_buy_box_table(spark, f"{base}/table").count() == 4
+    counts = ingest.week_counts(spark, f"{base}/partials").collect()
+    assert [(r.observations, r.products) for r in counts] == [(4, 3)]
+
+
 def test_scheduled_stream_keeps_running_until_stopped(spark):
     base = _local_folder(spark, "test-scheduled-stream")
     landing = os.path.join(base, "landing")
