@@ -75,6 +75,18 @@ def test_buy_box_streams_read_an_export_landed_as_a_folder(spark):
     assert [(r.observations, r.products) for r in counts] == [(4, 3)]
 
 
+def test_sales_stream_reads_an_export_landed_as_a_folder(spark):
+    base = _local_folder(spark, "test-sales-folder")
+    landing = os.path.join(base, "landing")
+    w = dt.date(2025, 1, 5)
+    sales = sales_export(spark, [("A", w, w, 1.0), ("B", w, w, 2.0), ("C", w, " x", 3.0)])
+    sales.repartition(2).write.parquet(os.path.join(landing, "sales_snapshots.parquet"))
+    for _ in range(2):
+        ingest.ingest_sales(spark, landing, f"{base}/typed", f"{base}/quarantine", f"{base}/checkpoint")
+    assert sorted(r.product_id for r in ingest.read_typed_sales(spark, f"{base}/typed").collect()) == ["A", "B"]
+    assert [r.product_id for r in ingest.read_quarantine(spark, f"{base}/quarantine").collect()] == ["C"]
+
+
 def test_scheduled_stream_keeps_running_until_stopped(spark):
     base = _local_folder(spark, "test-scheduled-stream")
     landing = os.path.join(base, "landing")
