@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import iso_weekday, strict_date
@@ -95,16 +95,19 @@ def duplicate_periods(typed: DataFrame, newest: F.Column | None = None) -> DataF
     """
     newest = newest if newest is not None else typed.select(F.max("snapshot_week")).scalar()
     rows = typed.where(F.col("product_id").isNotNull() & F.col("period").isNotNull())
+    # Nearly every product week is a group of its own, and an aggregate over all rows would hold
+    # them all in memory. The window sorts them instead; only repeated ones are aggregated.
+    key = ["product_id", "period", "snapshot_week"]
+    copies = F.count(F.lit(1)).over(Window.partitionBy(*key))
+    repeated = rows.withColumn("copies", copies).where(F.col("copies") >= 2)
     return (
-        rows.groupBy("snapshot_week", "product_id", "period")
+        repeated.groupBy(*key, "copies")
         .agg(
-            F.count(F.lit(1)).alias("copies"),
             (
                 F.countDistinct("sales")
                 + F.max(F.when(F.col("sales").isNull(), 1).otherwise(0))
             ).alias("distinct_values"),
         )
-        .where(F.col("copies") >= 2)
         .select(
             "snapshot_week",
             "product_id",
@@ -228,8 +231,6 @@ def non_sunday_rows(latest: DataFrame) -> DataFrame:
     ``sets_bound`` is true when the row is the product's first or last period, so
     it moves the edge of the product's weekly grid even though its value is dropped.
     """
-    from pyspark.sql import Window
-
     whole = Window.partitionBy("product_id")
     rows = latest.where(F.col("product_id").isNotNull() & F.col("period").isNotNull())
     with_bounds = rows.select(

@@ -7,6 +7,8 @@ import io
 import re
 
 import pytest
+from builders import sales_export
+from pyspark.sql import functions as F
 
 from shelfwise.operators import buybox, series, snapshots
 from shelfwise.plans import jobs
@@ -57,3 +59,14 @@ def test_series_shuffles_the_rows_once_by_product(spark, sf0001):
 def test_market_scan_has_no_shuffle(spark, sf0001):
     df = buybox.market_scan(readers.read_buy_box(spark, sf0001), "Northmart", "Weekly")
     assert "Exchange" not in plan(df)
+
+
+def test_duplicate_check_aggregates_repeated_weeks_only(spark):
+    week, other = "2025-01-05", "2024-12-29"
+    repeated = [("A", week, week, 1.0), ("A", week, week, None), ("A", week, week, 1.0)]
+    rows = sales_export(spark, [*repeated, ("A", week, other, 1.0), ("A", other, other, 1.0), ("B", week, week, 1.0)])
+    found = snapshots.duplicate_periods(snapshots.typed_sales(rows))
+    assert [(r.product_id, r.copies, r.distinct_values, r.is_newest) for r in found.collect()] == [("A", 3, 2, True)]
+    text = plan(snapshots.duplicate_periods(snapshots.typed_sales(rows), newest=F.lit(week)), mode="simple")
+    before_shuffle = text.split("Exchange hashpartitioning", 1)[1]
+    assert "Aggregate" not in before_shuffle
