@@ -41,7 +41,7 @@ _SMOOTHING = 5.0
 #: What stands before and after each text.
 _START, _END = np.uint64(0x5354415254), np.uint64(0x454E44)
 #: Tokens whose runs are counted at once before they are passed on.
-_GATHERED = 1 << 21
+_GATHERED = 1 << 20
 _FILTER_BITS = 27
 _VALUES = ["known", "base", "own"]
 
@@ -97,7 +97,14 @@ def _count_runs(depth: int, frequent) -> Callable[[Iterator[pa.RecordBatch]], It
 
     def counted(gathered: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         context, suffix = (np.concatenate(part) for part in zip(*gathered))
-        _, first, count = np.unique(_run_keys(context, suffix), return_index=True, return_counts=True)
+        gathered.clear()
+        keys = _run_keys(context, suffix)
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        count = np.diff(first, append=len(keys))
+        first = order[first]
+        del keys, order
         order = np.argsort(context[first])  # equal contexts side by side take less room
         first, count = first[order], count[order]
         return pa.RecordBatch.from_arrays([pa.array(context[first].view(np.int64)), pa.array(suffix[first].view(np.int64)), pa.array(count)], ["context", "suffix", "count"])
@@ -143,6 +150,7 @@ def _grown(texts: DataFrame, shorter: DataFrame, depth: int) -> tuple[DataFrame,
     runs = counted.join(frequent.select(F.col("key").alias("context"), F.col("count").alias("total")), "context")
     runs = runs.join(shorter.select(F.col("key").alias("suffix"), F.col("p").alias("below")), "suffix")
     runs = storage.staged(runs, "runs")
+    filters.destroy()
     # How unlike the shorter context's the distribution is, over the tokens told apart and the rest.
     unlike = F.sum(F.col("count") * F.log(F.col("count") / F.col("total") / F.col("below")))
     states = runs.groupBy("context").agg(F.max("total").alias("all"), F.sum("count").alias("known"), F.sum("below").alias("expected"), F.count("*").alias("size"), unlike.alias("gain"))

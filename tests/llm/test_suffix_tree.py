@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from shelfwise.llm import suffix_tree
 
 
@@ -82,3 +86,16 @@ def test_contexts_stay_states_in_a_larger_corpus(spark, monkeypatch):
 def test_no_rows_and_nothing_to_learn_from(spark):
     assert _scores(spark, []) == {}
     assert _scores(spark, [(1, "a b", False), (1, "a b", False), (2, None, False)]) == {1: 0.0, 2: 0.0}
+
+
+def test_counting_runs_takes_little_memory_beyond_the_tokens():
+    texts = pa.array([" ".join(map(str, range(k, k + 1000))) for k in range(2500)])
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    tracemalloc.start()
+    try:
+        counted = sum(int(np.sum(part.column(2).to_numpy())) for part in suffix_tree._count_runs(0, None)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted == 2500 * 1002
+    assert peak < 80e6
