@@ -133,8 +133,17 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     A text with fewer words than a shingle is one shingle; one without words, null or
     empty, has none and links with nothing. Equal sets are compared once. Rows that share
     an id count as one document when links are followed; a null id has no component. An
-    empty table gives no rows. Intermediate tables go to the shared checkpoint folder.
+    empty table gives no rows. Intermediate tables go to the shared checkpoint folder, and
+    each one's shuffle files are removed once it is there.
     """
+    with storage.shuffles_removed(docs.sparkSession):
+        digests, own = _digests_and_components(docs, doc_id, text, width)
+    rows = digests.select("id", "n", "signature").join(own, "signature", "left")
+    return rows.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
+
+
+def _digests_and_components(docs: DataFrame, doc_id: str, text: str, width: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's digest, and the component of each signature."""
     spark = docs.sparkSession
     source = docs.select(F.col(doc_id).cast("long").alias("node"), F.col(text).alias("text"))
     kind = "struct<n: bigint, signature: bigint, lowest: array<bigint>, s0: bigint, s1: bigint, s2: bigint, s3: bigint>"
@@ -161,14 +170,12 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     found = components(links.union(_links(rest, source, width)))
 
     own = digests.where("n > 0 and id is not null").groupBy("signature").agg(F.min("id").alias("node")).join(found, "node", "left")
-    own = own.select("signature", F.coalesce("component", "node").alias("component"))
-    rows = digests.select("id", "n", "signature").join(own, "signature", "left")
-    return rows.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
+    return digests, own.select("signature", F.coalesce("component", "node").alias("component"))
 
 
 def _without(rows: DataFrame, ids: DataFrame, doc_id: str) -> DataFrame:
     """rows whose id isn't in ids, without moving them if ids are few."""
-    ids = ids.select(F.col("doc_id").alias(doc_id)).checkpoint()
+    ids = ids.select(F.col("doc_id").alias(doc_id))
     return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, doc_id, "left_anti")
 
 
@@ -184,5 +191,6 @@ def first_of_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         own = F.when(F.col(doc_id).isNotNull(), F.monotonically_increasing_id())
         rows = storage.staged(order.withColumn(row, own), "numbered-texts")
         return first_of_groups(rows, row, text, width).drop(row)
-    groups = similar_groups(docs, doc_id, text, width).select("doc_id", "component_id").checkpoint()
-    return _without(docs, groups.where("doc_id <> component_id"), doc_id)
+    with storage.shuffles_removed(docs.sparkSession):
+        groups = similar_groups(docs, doc_id, text, width).where("doc_id <> component_id").select("doc_id").checkpoint()
+    return _without(docs, groups, doc_id)

@@ -113,3 +113,16 @@ def test_texts_half_alike_make_one_pair_each(spark, monkeypatch):
     left, right, on, distinct = made[1]
     rows = left.alias("x").join(right.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("x.node") != F.col("y.node")) & on & ngram_join._near("x", "y"))
     assert distinct > 1000 and rows.count() < 3 * distinct
+
+
+def test_groups_leave_no_shuffle_files_of_their_steps(spark):
+    def shuffles() -> int:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum("shuffle_" in files.apply(k).getName() for k in range(files.size()))
+
+    texts = [" ".join(f"w{k}x{n}" for n in range(60)) for k in range(5)]
+    docs = spark.createDataFrame([(i, texts[i % 5] + " end" * (i // 5)) for i in range(10)], "doc_id long, text string")
+    before = shuffles()
+    groups = ngram_join.similar_groups(docs)
+    assert shuffles() <= before + 4  # single counts, not the tables of each step
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {i: i % 5 for i in range(10)}
