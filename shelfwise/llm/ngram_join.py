@@ -84,15 +84,17 @@ def _prefixes(nodes: DataFrame) -> DataFrame:
     count = F.floor(n / 4) + 1 + F.floor(n / 10)
     least = 1 + F.floor(F.ceil(n * 3 / 4) / 10)
     tokens = nodes.select("node", F.explode("lowest").alias("token"))
-    shared = tokens.withColumn("df", F.count("*").over(Window.partitionBy("token"))).where("df > 1")
-    ranked = shared.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("ranked"))
-    places = (count - least + 1 - (count - F.size("ranked"))).cast("int")
-    kept = nodes.drop("lowest").join(ranked, "node").where(places > 0)
-    kept = kept.withColumn("tokens", F.slice(F.col("ranked.token"), 1, places))
+    counted = lambda rows: rows.withColumn("df", F.count("*").over(Window.partitionBy("token"))).where("df > 1")
     half = lambda i, back: F.coalesce(F.get("tokens", i - back), F.lit(0)).bitwiseAND(F.lit(_HALF))
     both = lambda i, back: F.shiftleft(half(i, back), 32).bitwiseOR(half(i, back + 1))
     rows = F.transform("tokens", lambda t, i: F.struct(t.alias("token"), both(i, 1).alias("before"), both(i, 3).alias("beyond")))
-    return kept.select("node", "n", *_SKETCH, F.inline(rows))
+    with storage.brief_folder(nodes.sparkSession, "shared-shingles") as folder:
+        shared = storage.written_in_parts(tokens, "token", counted, folder)
+        ranked = shared.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("ranked"))
+        places = (count - least + 1 - (count - F.size("ranked"))).cast("int")
+        kept = nodes.drop("lowest").join(ranked, "node").where(places > 0)
+        kept = kept.withColumn("tokens", F.slice(F.col("ranked.token"), 1, places))
+        return kept.select("node", "n", *_SKETCH, F.inline(rows)).checkpoint()
 
 
 def _first_shared() -> Column:
@@ -147,12 +149,14 @@ def _digests_and_components(docs: DataFrame, doc_id: str, text: str, width: int)
     spark = docs.sparkSession
     source = docs.select(F.col(doc_id).cast("long").alias("node"), F.col(text).alias("text"))
     kind = "struct<n: bigint, signature: bigint, lowest: array<bigint>, s0: bigint, s1: bigint, s2: bigint, s3: bigint>"
-    folder = storage.new_folder(spark, "shingle-digests")
-    source.select(F.col("node").alias("id"), F.arrow_udf(_digest(width), kind)("text").alias("set")).select("id", "set.*").write.parquet(folder)
-    digests = spark.read.parquet(folder)
-
-    nodes = digests.where("n > 0 and id is not null").groupBy("signature").agg(F.min("id").alias("node"), *(F.first(c).alias(c) for c in ("n", "lowest", *_SKETCH)))
-    prefixes = _prefixes(nodes.drop("signature")).checkpoint()
+    sets = source.select(F.col("node").alias("id"), F.arrow_udf(_digest(width), kind)("text").alias("set")).select("id", "set.*")
+    one_each = lambda rows: rows.groupBy("signature").agg(F.min("id").alias("node"), *(F.first(c).alias(c) for c in ("n", "lowest", *_SKETCH)))
+    # The lowest hashes take the most room: no copy of them stays longer than its next step.
+    with storage.brief_folder(spark, "shingle-nodes") as folder:
+        with storage.briefly_staged(sets, "shingle-sets") as whole:
+            digests = storage.staged(whole.select("id", "n", "signature"), "shingle-digests")
+            nodes = storage.written_in_parts(whole.where("n > 0 and id is not null"), "signature", one_each, folder)
+        prefixes = _prefixes(nodes.drop("signature"))
 
     pivots = prefixes.groupBy("token").agg(F.min(F.struct("node", "n", *_SKETCH)).alias("pivot")).select("token", "pivot.*")
     links = _links(_pairs(prefixes, pivots, F.lit(True)), source, width)

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -91,17 +92,40 @@ def shuffles_removed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+@contextmanager
+def brief_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh folder path for the length of a ``with`` block. The folder is removed at its
+    end, so nothing lazy that reads it may leave the block."""
+    folder = new_folder(spark, name)
+    try:
+        yield folder
+    finally:
+        fs, jpath = _fs_and_path(spark, folder)
+        fs.delete(jpath, True)
+
+
 @contextmanager
 def briefly_staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """``df`` written once and read back, for the length of a ``with`` block. The folder is
     removed at its end, so nothing lazy may leave the block."""
-    folder = new_folder(df.sparkSession, name)
-    try:
+    with brief_folder(df.sparkSession, name) as folder:
         df.write.parquet(folder)
         yield df.sparkSession.read.schema(df.schema).parquet(folder)
-    finally:
-        fs, jpath = _fs_and_path(df.sparkSession, folder)
-        fs.delete(jpath, True)
+
+
+def written_in_parts(rows: DataFrame, key: str, step: Callable[[DataFrame], DataFrame], folder: str, parts: int = 4) -> DataFrame:
+    """``step(rows)`` written to the folder and read back, for a step that handles the rows
+    of each key apart from all others.
+
+    One part of the keys follows another, so that only a part of the step's shuffle files is
+    on disk at a time. ``rows`` is read once for each part and must give the same rows then.
+    """
+    spark = rows.sparkSession
+    with shuffles_removed(spark):
+        for part in range(parts):
+            done = step(rows.where(F.pmod(F.xxhash64(key), F.lit(parts)) == part))
+            done.write.mode("append").parquet(folder)
+    return spark.read.schema(done.schema).parquet(folder)
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shelfwise.llm import nearest, ngram_join, sharding, suffix_tree
+from shelfwise.sources import storage
 
 DOCS = "doc_id long, text string"
 
@@ -126,3 +127,13 @@ def test_groups_leave_no_shuffle_files_of_their_steps(spark):
     groups = ngram_join.similar_groups(docs)
     assert shuffles() <= before + 4  # single counts, not the tables of each step
     assert {r.doc_id: r.component_id for r in groups.collect()} == {i: i % 5 for i in range(10)}
+
+
+def test_groups_leave_no_table_of_hashes(spark):
+    folder = storage.shared_dir(spark)
+    before = set(storage.file_names(spark, folder))
+    docs = spark.createDataFrame([(i, " ".join(f"w{i % 3}x{n}" for n in range(60))) for i in range(6)], DOCS)
+    groups = ngram_join.similar_groups(docs)
+    left = [name for name in set(storage.file_names(spark, folder)) - before if not name.startswith("rdd-")]
+    assert [spark.read.parquet(f"{folder}/{name}").columns for name in left] == [["id", "n", "signature"]]
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {i: i % 3 for i in range(6)}
