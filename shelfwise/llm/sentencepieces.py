@@ -3,7 +3,8 @@
 Texts are cut into marked words: a word with the spaces before it, where the mark is the
 space itself. The distinct words of a batch are sorted, which is the depth-first order of
 their trie, and a Viterbi pass runs down that trie: forward states of a prefix that the
-next word shares are kept, not computed again. A merge vocabulary admits one piece after
+next word shares are kept, not computed again. Short words take the same pass level by
+level, with array operations (`piece_trie`). A merge vocabulary admits one piece after
 another only where its merge order leaves the two apart, so that the single path that
 survives is the library's own segmentation; a unigram vocabulary keeps the path with the
 highest sum of scores.
@@ -16,7 +17,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
-from itertools import accumulate, chain
+from itertools import accumulate, chain, compress
+from math import inf
 from pathlib import Path
 
 import numpy as np
@@ -24,17 +26,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.piece_trie import PieceTrie
+
 MARK = "▁"
 _WORD = re.compile(r" *[^ \n]+| +|\n")
 #: Encoded words and judged pairs of pieces that a task keeps at most; then it starts anew.
 KEPT_WORDS, KEPT_PAIRS = 100_000, 200_000
 #: Characters of the longest word that is kept beyond its batch.
 LONGEST_KEPT = 64
-_TEXTS_AT_ONCE = 256
-_KEPT: dict[int, tuple[dict, dict]] = {}
+_TEXTS_AT_ONCE, _WORDS_AT_ONCE = 256, 32_768
+_KEPT: dict[int, tuple[dict, dict, dict, list]] = {}
 _ID = np.dtype(np.int32)
 
 
+def marked_words(text: str) -> list[str]:
+    """The text's marked words and line ends, after a space before its first word."""
+    text = " " + text
+    if "  " in text or "\0" in text:
+        return _WORD.findall(text)
+    return [*filter(None, text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0"))]  # the same, in half the time
+
+
 @dataclass
 class Vocabulary:
     """Pieces of a model file, with spaces for marks.
@@ -57,6 +69,9 @@ class Vocabulary:
     _words: dict[str, bytes] = field(default_factory=dict, repr=False)
     #: By piece: the ids of each one that may follow it; empty where the merge order forbids it.
     _next: dict[str, dict[str, bytes]] = field(default_factory=dict, repr=False)
+    _merges_of: dict[str, tuple[list, list, list]] = field(default_factory=dict, repr=False)
+    #: What segments short words, once there are any.
+    _short: list[PieceTrie] = field(default_factory=list, repr=False)
 
     def __post_init__(self) -> None:
         self.longest = max(map(len, self.ids), default=1)
@@ -64,28 +79,55 @@ class Vocabulary:
         self._packed = {piece: _ID.type(k).tobytes() for piece, k in self.ids.items()}
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_words": None, "_next": None}
+        return self.__dict__ | {"_words": None, "_next": None, "_merges_of": None, "_short": None}
 
     def __setstate__(self, state: dict) -> None:
         """Tasks that one worker process runs share what they have encoded and judged."""
         self.__dict__ |= state
-        self._words, self._next = _KEPT.setdefault(hash(tuple(self.ids.items())), ({}, {}))
-
-    def merged(self, text: str) -> list[str]:
-        """The text's pieces after all merges: the best-ranked neighbours first, then from the left."""
-        parts = list(text)
-        while len(parts) > 1:
-            ranks = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(ranks)
-            if best == -np.inf:
-                break
-            k = ranks.index(best)
-            parts[k : k + 2] = [parts[k] + parts[k + 1]]
-        return parts
+        self._words, self._next, self._merges_of, self._short = _KEPT.setdefault(hash(tuple(self.ids.items())), ({}, {}, {}, []))
+
+    def _merging(self, text: str) -> tuple[list[float], list[int], list[int]]:
+        """How the text becomes one piece, by the best-ranked neighbours first, then from the
+        left: before each merge its score and the lengths of the first and the last part.
+        Nothing, if it stays apart."""
+        if (known := self._merges_of.get(text)) is None:
+            parts, scores, firsts, lasts = list(text), [], [], []
+            while len(parts) > 1:
+                ranks = [self.scores.get(a + b, -inf) for a, b in zip(parts, parts[1:])]
+                best = max(ranks)
+                if best == -inf:
+                    break
+                scores.append(best)
+                firsts.append(len(parts[0]))
+                lasts.append(len(parts[-1]))
+                k = ranks.index(best)
+                parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            whole = len(parts) == 1
+            known = ([*scores, -inf], [*firsts, len(text)], [*lasts, len(text)]) if whole else ([], [], [])
+            if text in self.ids:
+                self._merges_of[text] = known
+        return known
 
     def apart(self, left: str, right: str) -> bool:
-        """Whether the merge order leaves these neighbouring pieces as they are."""
-        return self.merged(left + right) == ([left, right] if left else [right])
+        """Whether the merge order leaves these neighbouring pieces as they are: each comes
+        about before their edges would merge."""
+        after, firsts, _ = self._merging(right)
+        if not left or not after:
+            return bool(after)
+        before, _, lasts = self._merging(left)
+        if not before:
+            return False
+        i = j = 0
+        while True:
+            edge = self.scores.get(left[-lasts[i] :] + right[: firsts[j]], -inf)
+            if edge > before[i] and edge >= after[j]:
+                return False
+            if before[i] == after[j] == -inf:
+                return True
+            if before[i] >= after[j]:
+                i += 1
+            else:
+                j += 1
 
     def piece_ids(self, piece: str) -> bytes:
         if (own := self._packed.get(piece)) is not None:
@@ -95,14 +137,26 @@ class Vocabulary:
         return np.array([self.bytes_from + b for b in piece.encode("utf-8", "surrogatepass")], dtype=_ID).tobytes()
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
-        """The ids of each word, by one depth-first pass over the trie of the words."""
+        """The ids of each word, by passes over the trie of the words: of the short ones level
+        by level, of all others depth first."""
         out, before = {}, ""
+        words = sorted(words)
+        if self.merges and words:
+            if not self._short:
+                self._short.append(PieceTrie(self.ids, self.apart))
+            short = self._short[0].takes(words)
+            if short.any():
+                taken = list(compress(words, short.tolist()))
+                for at in range(0, len(taken), _WORDS_AT_ONCE):
+                    some = taken[at : at + _WORDS_AT_ONCE]
+                    out.update(zip(some, self._short[0].encode(some)))
+                words = list(compress(words, (~short).tolist()))
         if sum(map(len, self._next.values())) > KEPT_PAIRS:
             self._next.clear()
         # By end of the prefix: where its last piece starts, what may follow or the score, the piece's ids.
         states = [(0, self._next.setdefault("", {}) if self.merges else 0.0, b"")]
         extend = self._after_merges if self.merges else self._best_sums
-        for word in sorted(words):
+        for word in words:
             shared = 0
             for a, b in zip(before, word):
                 if a != b:
@@ -156,7 +210,7 @@ class Vocabulary:
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray | None]:
         """The ids of each text; null for null, none for an empty text."""
-        words = [_WORD.findall(" " + t) if t else [] for t in texts]
+        words = [marked_words(t) if t else [] for t in texts]
         own = set(chain.from_iterable(words))
         new = own.difference(self._words)
         if len(self._words) + len(new) > KEPT_WORDS:  # what this batch has again is worth keeping

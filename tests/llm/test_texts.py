@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
+import re
 import time
 from pathlib import Path
 
@@ -11,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.llm import decontaminate, html_text, language_id, licenses, secret_scan, sentencepieces
+from shelfwise.llm import decontaminate, html_text, language_id, licenses, piece_trie, secret_scan, sentencepieces
 
 MODEL = Path(os.environ.get("TOKENIZER_DIR", "")) / "piece_bpe_32k.model"
 ODD = [None, "", " ", "a", "  two  spaces ", "line\nend\r\n\t", "日本語 ﬁ é 🙂\x00", "x" * 3000, "漢字x" * 50_000, "▁ mark", "same", "same"]
@@ -39,6 +41,37 @@ def test_unigram_scores_choose_the_best_sum():
     assert [list(x) for x in vocabulary.encode(["ab", "ac"])] == [[4, 2], [4, 99]]
 
 
+def _merged(scores, word):
+    """The word's pieces by one merge after another: the best-ranked neighbours first, then from the left."""
+    parts = list(word)
+    while ranks := [(scores[a + b], -k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in scores]:
+        k = -max(ranks)[1]
+        parts[k : k + 2] = [parts[k] + parts[k + 1]]
+    return parts
+
+
+def test_short_words_are_segmented_together_as_by_single_merges():
+    pieces = ["ab", "bc", "aa", " a", "abc", "aab", "ca", " ab", "cab", "abab", " aab", "bcca", *" abc"]
+    ids, scores = {p: k for k, p in enumerate(pieces)}, {p: -float(k) for k, p in enumerate(pieces)}
+    vocabulary = sentencepieces.Vocabulary(ids, scores, [], -1, 99, merges=True)
+    words = sorted({mark + "".join(w) for mark in ("", " ") for n in range(1, 7) for w in itertools.product("abc", repeat=n)})
+    trie = piece_trie.PieceTrie(ids, vocabulary.apart)
+    assert trie.takes(["ab", "a" * 32, "a" * 33, "abx"]).tolist() == [True, True, False, False]
+    expected = {w: [ids[p] for p in _merged(scores, w)] for w in words}
+    assert {w: np.frombuffer(own, dtype=np.int32).tolist() for w, own in zip(words, trie.encode(words))} == expected
+    long = "abcab" * 8  # one of the words that are segmented one by one
+    found = vocabulary.encode_words([*words, long, "abx"])
+    assert {w: np.frombuffer(own, dtype=np.int32).tolist() for w, own in found.items()} == expected | {
+        long: [ids[p] for p in _merged(scores, long)], "abx": [ids["ab"], 99]}
+
+
+@pytest.mark.parametrize("text", ["", "a", "a b", "a  b ", " a", "\n", "a\n\nb c \n d", "a\0 b", "a\tb\r\n"])
+def test_marked_words_keep_every_character(text):
+    found = sentencepieces.marked_words(text)
+    assert "".join(found) == " " + text
+    assert found == re.findall(r" *[^ \n]+| +|\n", " " + text)
+
+
 def test_reordered_passages_are_found_and_clean_texts_kept(spark):
     words = [f"w{k}" for k in range(40)]
     item = " ".join(words)
