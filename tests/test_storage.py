@@ -9,8 +9,9 @@ from shelfwise.sources import storage
 
 def _shuffles(spark) -> int:
     """Blocks of shuffles that the session's block manager still holds."""
-    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
-    return sum("shuffle_" in folders.getAllFiles().apply(k).getName() for k in range(folders.getAllFiles().size()))
+    # Listed once: Spark may remove files of earlier jobs meanwhile.
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return sum("shuffle_" in files.apply(k).getName() for k in range(files.size()))
 
 
 def test_staged_table_is_whole_and_leaves_no_shuffle(spark):
